@@ -28,9 +28,9 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,7 +39,17 @@ def norm(v):
 
 
 def key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    """Sort key; floats are rounded so that rounding noise cannot reorder rows."""
+    return tuple((x is None, str(type(x)),
+                  float(f"{x:.6g}") if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
+
+
+def same_value(a, b) -> bool:
+    """Equal, with floats equal up to a relative 1e-9 (absolute 1e-9 near zero)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df):
@@ -56,4 +66,4 @@ def assert_same(df, data_dir, sql, columns=None):
     want = duck_rows(data_dir, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b)), f"{a} != {b}"
