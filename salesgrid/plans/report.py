@@ -274,3 +274,35 @@ FROM (SELECT division, gender, category, count(*) AS product_rows FROM product_m
 CROSS JOIN (SELECT trim(country, ' ') AS country, channel, count(*) AS store_rows
             FROM store_master GROUP BY ALL) s
 CROSS JOIN (SELECT year, count(DISTINCT week) AS weeks FROM weeks GROUP BY year) y"""
+
+
+# Date range of the spine paired with the calendar's day keys.
+SPINE_START, SPINE_END = "2024-01-01", "2026-12-31"
+
+
+def calendar_date_alignment(spark: SparkSession, data_dir: str,
+                            start: str = SPINE_START, end: str = SPINE_END) -> DataFrame:
+    """Pair calendar day keys with real dates by year, week within year and day of month.
+
+    Calendar weeks restart each year; spine weeks are Sunday-start weeks of
+    the year. Day keys with no partner, or several, show as missing or
+    repeated. Both sides are one row per day, so the join is small.
+    """
+    from salesgrid.operators.weeks import align_calendar, date_spine
+    calendar = read_table(spark, data_dir, "calendar_days")
+    return align_calendar(calendar, date_spine(spark, start, end))
+
+
+CALENDAR_DATE_ALIGNMENT_SQL = with_ctes(weeks_cte("year"), f"""
+spine AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '{SPINE_START}', DATE '{SPINE_END}',
+                                                      INTERVAL 1 DAY) t(d)),
+spine_weeks AS (
+  SELECT day, CAST(year(day) AS INTEGER) AS year,
+         CAST((dayofyear(day) - 1 + dayofweek(make_date(year(day), 1, 1))) // 7 + 1 AS INTEGER)
+           AS week,
+         CAST(day(day) AS INTEGER) AS day_of_month, CAST(dayofweek(day) + 1 AS INTEGER) AS day_of_week
+  FROM spine)""") + """
+SELECT CAST(w.date_key AS BIGINT) AS date_key, s.day, s.year, s.week, s.day_of_month, s.day_of_week
+FROM weeks w JOIN spine_weeks s
+  ON w.year = s.year AND w.week = s.week AND w.day_of_month = s.day_of_month"""

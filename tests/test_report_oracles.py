@@ -34,3 +34,8 @@ def test_matches_reference_on_small_tables(spark, small_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_on_odd_tables(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_calendar_alignment_matches_reference(spark, small_dir):
+    assert_same(report.calendar_date_alignment(spark, small_dir), small_dir,
+                report.CALENDAR_DATE_ALIGNMENT_SQL)
