@@ -8,9 +8,9 @@ distinct segments and weeks is generated and combined with them. Empty grid
 cells add only zeros, and the groups of a Cartesian product are the products
 of each side's groups, so the result is the same (eager aggregation).
 
-The grid is combined with the sparse totals by ``union`` and ``groupBy``,
-not a join: grouping treats null attributes as values of their own, needs
-one shuffle, and keeps partial aggregation on the sales side.
+The grid is combined with the sparse totals by a left join on null-safe
+keys (null attributes are values of their own), so the grid's rows are
+never aggregated; only the sparse totals are.
 """
 
 from __future__ import annotations
@@ -45,30 +45,38 @@ def report_grid(products: DataFrame, stores: DataFrame, periods: DataFrame) -> D
     distinct segments only, never over dimension or fact rows. Periods come
     from the calendar (at most 54 weeks a year) and are broadcast; the two
     segment sets are joined with a nested loop when one is small and a
-    cartesian product otherwise, as Spark plans it.
+    cartesian product otherwise, as Spark plans it. The product segments are
+    few rows but generate most of the grid, so they are spread over the
+    shuffle partitions first: otherwise adaptive execution would coalesce
+    them into one task that generates the whole report alone.
     """
-    return products.crossJoin(stores).crossJoin(F.broadcast(periods))
+    parts = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return products.repartition(parts).crossJoin(stores).crossJoin(F.broadcast(periods))
 
 
-def fill_zeros(partials: DataFrame, grid: DataFrame, keys: list[str] | None = None,
-               measures: tuple[str, ...] = ("units", "net")) -> DataFrame:
-    """Sum ``partials`` per grid cell; cells without partials hold 0.
+def fill_zeros(partials: DataFrame, grid: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Totals of ``partials`` on every grid cell; cells without partials hold 0.
 
-    ``partials`` may hold several rows per key (for example per store) and
-    keys outside the grid are kept; callers pass partials of resolved lines,
-    whose keys always lie in the grid.
+    ``partials`` may hold several rows per key (for example per store); they
+    are summed per key first, which is cheap because they are sparse. The
+    grid is then left-joined to those totals on null-safe keys, so grid rows
+    are never aggregated: adaptive execution broadcasts the totals while
+    they are small and otherwise shuffles both sides once. Keys of
+    ``partials`` outside the grid are dropped; callers pass partials of
+    resolved lines, whose keys lie in the grid.
     """
     keys = keys or SERIES_WEEK
-    zeros = grid.select(*keys, F.lit(0).cast("bigint").alias("units"),
-                        F.lit(0).cast(MONEY).alias("net"),
-                        F.lit(0).cast("bigint").alias("lines"))
-    parts = partials.select(*keys,
-                            F.col("units").cast("bigint").alias("units"),
-                            F.col("net").cast(MONEY).alias("net"),
-                            (F.col("lines") if "lines" in partials.columns else F.lit(0))
-                            .cast("bigint").alias("lines"))
-    return zeros.unionByName(parts).groupBy(*keys).agg(
-        F.sum("units").alias("units"), F.sum("net").alias("net"), F.sum("lines").alias("lines"))
+    lines = F.col("lines") if "lines" in partials.columns else F.lit(0)
+    sums = partials.groupBy(*keys).agg(
+        F.sum(F.col("units").cast("bigint")).alias("units"),
+        F.sum(F.col("net").cast(MONEY)).cast(MONEY).alias("net"),
+        F.sum(lines.cast("bigint")).alias("lines")).alias("s")
+    g = grid.select(*keys).alias("g")
+    joined = g.join(sums, [F.col(f"g.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys], "left")
+    return joined.select(*[F.col(f"g.{k}").alias(k) for k in keys],
+                         F.coalesce(F.col("s.units"), F.lit(0).cast("bigint")).alias("units"),
+                         F.coalesce(F.col("s.net"), F.lit(0).cast(MONEY)).alias("net"),
+                         F.coalesce(F.col("s.lines"), F.lit(0).cast("bigint")).alias("lines"))
 
 
 REPORT_COLUMNS = ["unique_id", "division", "gender", "category", "country", "channel",

@@ -89,7 +89,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
 
 
 def _field(col: str) -> Column:
-    value = unquote(F.element_at("_fields", F.col(f"_pos_{col}")))
+    value = unquote(F.try_element_at("_fields", F.col(f"_pos_{col}")))
     return F.when(value != "", value)
 
 
