@@ -15,9 +15,10 @@ neighbourhood (see :mod:`salesgrid.llm.byte_windows`):
    repeated passages, single windows are compared, once for each distinct
    context.
 
-Grouping keys are 128 bits of hashes. Counts are summed before each shuffle
-and read back with joins, so a passage that a third of all texts share never
-gathers in one task.
+Grouping keys are 128 bits of hashes. Counts are summed before each shuffle,
+written, and joined back. Both sides of such a join are plain shuffles, which
+adaptive execution splits where one key is hot, so a passage that a third of
+all texts share never gathers in one task.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgrid.llm.byte_windows import STEP, SubstringHashes, window_runs
-from salesgrid.llm.tables import keep, read, utf8
+from salesgrid.llm.tables import keep, keep_for_now, read, utf8
 
 Batches = Iterator[pa.RecordBatch]
 ANCHOR_BYTES = 100
@@ -104,6 +105,11 @@ def _cut(window: int) -> Callable[[Batches], Batches]:
     return run
 
 
+def _more_than_once(df: DataFrame, *keys: str) -> DataFrame:
+    """The keys that several rows share."""
+    return keep(df.groupBy(*keys).count().where("count > 1").select(*keys), "repeated-keys")
+
+
 def repeated_windows(texts: DataFrame, window: int = 200, anchor: int = ANCHOR_BYTES) -> DataFrame:
     """Starts of repeated windows in ``texts(id, text)``, as runs.
 
@@ -111,27 +117,26 @@ def repeated_windows(texts: DataFrame, window: int = 200, anchor: int = ANCHOR_B
     in a row, each starting a byte after the last, are repeated).
     """
     kind = texts.schema["id"].dataType.simpleString()
-    runs = keep(texts.mapInArrow(
+    found = keep_for_now(texts.mapInArrow(
         _find_runs(window, anchor),
         f"id {kind}, start long, length long, anchor long, context long"), "window-runs")
-    repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    runs = keep(runs.join(repeated, "anchor", "left_semi"), "repeated-anchors")
+    repeated = _more_than_once(found.table, "anchor")
+    runs = keep(found.table.join(repeated, "anchor", "left_semi"), "repeated-anchors")
+    found.drop()
 
     contexts = keep(runs.groupBy("anchor", "context").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "start", "length")).alias("first")), "contexts")
     settled = runs.join(contexts.where("copies > 1").select("anchor", "context"),
                         ["anchor", "context"], "left_semi").select("id", "start", "length")
 
-    differing = contexts.groupBy("anchor").count().where("count > 1").select("anchor")
-    open_runs = (contexts.join(differing, "anchor", "left_semi")
-                 .groupBy(F.col("first.id").alias("id"))
+    open_runs = (contexts.join(_more_than_once(contexts, "anchor"), "anchor", "left_semi")
+                 .groupBy(F.col("first.id").alias("of"))
                  .agg(F.collect_list(F.struct("first.start", "first.length", "anchor", "copies")).alias("runs")))
-    windows = keep(texts.join(open_runs.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")))
+    windows = keep(texts.join(open_runs, F.col("id").eqNullSafe(F.col("of")))
                    .select("id", "text", "runs")
                    .mapInArrow(_single_windows(window),
                                f"id {kind}, start long, anchor long, hash long, copies long"), "windows")
-    shared = windows.groupBy("anchor", "hash").count().where("count > 1").select("anchor", "hash")
-    single = (windows.where("copies = 1").join(shared, ["anchor", "hash"], "left_semi")
+    single = (windows.where("copies = 1").join(_more_than_once(windows, "anchor", "hash"), ["anchor", "hash"], "left_semi")
               .select("id", "start", F.lit(1).cast("long").alias("length")))
     return settled.unionByName(single)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,28 @@ def _shuffles_end_with_the_job(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_CLEAN_UP, before)
 
 
+class Kept(NamedTuple):
+    """An intermediate table in the shared folder."""
+
+    table: DataFrame
+    path: str
+
+    def drop(self) -> None:
+        """Remove the table's files, once nothing reads them any more."""
+        spark = self.table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def keep_for_now(df: DataFrame, name: str) -> Kept:
+    """Like :func:`keep`, for a table that the caller drops again."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    with _shuffles_end_with_the_job(spark):
+        df.write.parquet(path)
+    return Kept(spark.read.schema(df.schema).parquet(path), path)
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -40,11 +63,7 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     on the executors that did. The job's shuffle files go when it ends. The
     table stays until the shared folder is cleared.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    with _shuffles_end_with_the_job(spark):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return keep_for_now(df, name).table
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
