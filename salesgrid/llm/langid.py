@@ -34,6 +34,8 @@ WORD_START = "▁"
 RARE = 1e-7
 # Letter runs beyond this teach nothing about a language's words.
 LONGEST_TAUGHT = 50
+# Words up to this length are worked out many at a time.
+SHORT = 40
 # Words remembered by a Python worker.
 REMEMBERED = 400_000
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -103,7 +105,7 @@ def _expected_pieces(word: str, pieces: dict[str, float], longest: int) -> dict[
     return uses
 
 
-def learn(labelled: DataFrame, pieces: list[str], texts_per_language: int = 1000, rounds: int = 3) -> Model:
+def learn(labelled: DataFrame, pieces: list[str], texts_per_language: int = 500, rounds: int = 3) -> Model:
     """Fit piece probabilities to ``labelled(id, text, lang)`` by expectation maximisation.
 
     At most ``texts_per_language`` texts of each language are used, whole ones,
@@ -112,10 +114,12 @@ def learn(labelled: DataFrame, pieces: list[str], texts_per_language: int = 1000
     no language.
     """
     spark = labelled.sparkSession
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    # Each language is drawn in shares, so that a frequent one is not ranked in one task.
+    shares = min(16, texts_per_language)
+    order = Window.partitionBy("lang", F.pmod(F.xxhash64("id"), F.lit(shares))).orderBy(F.xxhash64("id"), "id")
     chosen = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("id", "lang")
               .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= texts_per_language).select("id").distinct())
+              .where(F.col("place") <= texts_per_language // shares).select("id").distinct())
     languages: list[str] = []
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,44 +160,90 @@ def learn(labelled: DataFrame, pieces: list[str], texts_per_language: int = 1000
     return Model(languages, {p: tuple(current[lang][p] for lang in languages) for p in pieces}, longest)
 
 
-class _Words(dict):
-    """Rows of a growing table of word log probabilities; row 0 is for words without letters."""
+class _KnownWords:
+    """A growing table of word log probabilities; row 0 is for words without letters."""
 
     def __init__(self, model: Model):
-        super().__init__()
         self.model = model
-        self.table = np.zeros((1024, len(model.languages)))
-        self.used = 1
-
-    def __missing__(self, word: str) -> int:
-        if not any(map(str.isalpha, word)):
-            self[word] = 0
-            return 0
-        if self.used == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[self.used] = word_log_probability(word, self.model)
-        self[word] = row = self.used
-        self.used += 1
-        return row
+        self.rows: dict[str, int] = {}
+        self.table = np.zeros((1, len(model.languages)))
+        self.values = np.array([*model.pieces.values(), (RARE,) * len(model.languages)])
+        # The place of each piece in values; -1 for strings that only begin pieces.
+        self.begins = {p[:i]: -1 for p in model.pieces for i in range(1, len(p))}
+        self.begins |= {p: i for i, p in enumerate(model.pieces)}
+
+    def add(self, words: set[str]) -> None:
+        """Work out all new words at once, one start position after the other."""
+        new = [w for w in words.difference(self.rows) if any(map(str.isalpha, w))]
+        self.rows.update(dict.fromkeys(words.difference(self.rows), 0))
+        self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new))))
+        short = [w for w in new if len(w) <= SHORT]
+        rows = [np.zeros((len(new), len(self.model.languages)))]
+        for i in range(0, len(short), 20_000):
+            part = short[i:i + 20_000]
+            at = np.array([self.rows[w] for w in part]) - len(self.table)
+            rows[0][at] = np.log(np.maximum(self._probabilities(part), 1e-300))
+        for w in new:
+            if len(w) > SHORT:
+                rows[0][self.rows[w] - len(self.table)] = word_log_probability(w, self.model)
+        self.table = np.concatenate([self.table, *rows])
+
+    def _probabilities(self, words: list[str]) -> np.ndarray:
+        steps: list[list[int]] = [[] for _ in range(SHORT + 1)]
+        begins, rare = self.begins, len(self.values) - 1
+        for row, word in enumerate(words):
+            text = WORD_START + word
+            for start in range(len(text)):
+                step = steps[start]
+                for end in range(start + 1, len(text) + 1):
+                    piece = begins.get(text[start:end])
+                    if piece is None or piece < 0:
+                        if end == start + 1:
+                            step += (row, end, rare)
+                        if piece is None:
+                            break
+                    else:
+                        step += (row, end, piece)
+        sums = np.zeros((len(words), SHORT + 2, self.values.shape[1]))
+        sums[:, 0] = 1
+        for start, step in enumerate(steps):
+            row, end, piece = np.array(step, np.int64).reshape(-1, 3).T
+            sums[row, end] += sums[row, start] * self.values[piece]
+        return sums[np.arange(len(words)), [len(w) + 1 for w in words]]
+
+
+def _stretches(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[list[str]]]:
+    """The texts' words, in lists of texts of about so many characters together."""
+    held, size = [], 0
+    for text in texts:
+        text = text.as_py() or ""
+        held.append(words_of(text))
+        size += len(text)
+        if size >= characters:
+            yield held
+            held, size = [], 0
+    yield held
 
 
 def _predictor(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words(model.value)
+        known = _KnownWords(model.value)
         for batch in batches:
             langs, scores = [], []
-            for text in batch.column("text"):
-                if len(known) > REMEMBERED:
-                    known = _Words(model.value)
-                rows = np.array([known[w] for w in words_of(text.as_py() or "")], np.int64)
-                if not rows.any() or not model.value.languages:
-                    langs.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                fit = known.table[rows].sum(axis=0)
-                best = int(fit.argmax())
-                langs.append(model.value.languages[best])
-                scores.append(float(1 / np.exp(fit - fit[best]).sum()))
+            for texts in _stretches(batch.column("text")):
+                if len(known.rows) > REMEMBERED:
+                    known = _KnownWords(model.value)
+                known.add(set().union(*texts))
+                for words in texts:
+                    rows = np.fromiter(map(known.rows.__getitem__, words), np.int64, len(words))
+                    if not rows.any():
+                        langs.append(UNDETERMINED)
+                        scores.append(0.0)
+                        continue
+                    fit = known.table[rows].sum(axis=0)
+                    best = int(fit.argmax())
+                    langs.append(model.value.languages[best])
+                    scores.append(float(1 / np.exp(fit - fit[best]).sum()))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                              ["id", "lang_pred", "score"])
     return run
@@ -209,6 +259,8 @@ def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colu
     sorts first. Other columns are not read.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    if not model.languages:
+        return texts.select(F.col("id").alias(id_column), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     kind = texts.schema["id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return (texts.mapInArrow(_predictor(shared), f"id {kind}, lang_pred string, score double")

@@ -25,6 +25,11 @@ def test_word_probability_sums_all_segmentations():
         want = [sum(math.prod(pieces.get(p, (langid.RARE,) * 2 if len(p) == 1 else (0, 0))[lang] for p in cut)
                     for cut in every_cut("▁" + word)) for lang in (0, 1)]
         assert langid.word_log_probability(word, model) == pytest.approx([math.log(w) for w in want])
+    known = langid._KnownWords(model)
+    known.add({"a", "abab", "½", "babcab", "ab" * 30})
+    for word in ("a", "abab", "babcab", "ab" * 30):
+        assert known.table[known.rows[word]] == pytest.approx(langid.word_log_probability(word, model))
+    assert known.rows["½"] == 0
     expected = langid._expected_pieces("abab", {p: v[0] for p, v in pieces.items()}, 3)
     cuts = [(c, math.prod(pieces.get(p, (0,))[0] for p in c)) for c in every_cut("▁abab")]
     assert expected["ab"] == pytest.approx(sum(w * c.count("ab") for c, w in cuts) / sum(w for _, w in cuts))
