@@ -267,6 +267,34 @@ def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colu
             .withColumnRenamed("id", id_column))
 
 
+def in_known_languages(docs: DataFrame, model: Model, text_column: str = "text", lang_column: str = "lang",
+                       least_score: float = 0.5) -> DataFrame:
+    """The documents whose language is clear, with it in ``lang_column``; other columns stay.
+
+    Texts without a letter go, and those of which no language holds ``least_score``.
+    """
+    if not model.languages:
+        return docs.limit(0)
+    text, lang = docs.columns.index(text_column), docs.columns.index(lang_column)
+    predict = _predictor(docs.sparkSession.sparkContext.broadcast(model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+
+        def texts() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held.append(batch)
+                yield pa.RecordBatch.from_arrays([batch.column(text)] * 2, ["id", "text"])
+
+        for found in predict(texts()):
+            batch = held.pop()
+            langs = found.column("lang_pred").cast(batch.column(lang).type)
+            clear = pa.array([s >= least_score for s in found.column("score").to_pylist()], pa.bool_())
+            yield batch.set_column(lang, batch.schema.field(lang), langs).filter(clear)
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_column: str = "doc_id") -> F.Column:
     """A fixed quarter of the ids, kept from training to measure accuracy."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == 2, F.lit(False))

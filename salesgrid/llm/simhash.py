@@ -116,6 +116,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .select(F.col("id").alias(id_column), "fingerprint", "component"))
 
 
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                            shingle_words: int = 3) -> DataFrame:
+    """One document of each group of near duplicates, that with the smallest id; all columns stay.
+
+    Of rows that share an id, one stays.
+    """
+    groups = near_duplicates(docs, id_column, text_column, shingle_words)
+    first = groups.where(F.col(id_column).eqNullSafe(F.col("component"))).select(F.col(id_column).alias("first")).distinct()
+    return docs.join(first, F.col(id_column).eqNullSafe(F.col("first")), "left_semi").dropDuplicates([id_column])
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of each document."""
     return near_duplicates(read(spark, data_dir, "documents")).select(
