@@ -2,8 +2,8 @@
 
 A measure text is valid when, after removing leading and trailing spaces, it
 is an optional sign, digits, and optionally a point and more digits. Any
-other text (empty, null, ``N/A``, ``1,234.50``, letters, tabs) is invalid and
-counts as 0. Money is kept as an exact decimal until the last step, so totals
+other text (empty, null, ``N/A``, ``1,234.50``, letters, tabs, line breaks) is
+invalid and counts as 0, and so does a number of more than 32 digits. Money is kept as an exact decimal until the last step, so totals
 do not depend on the order in which partitions are added up.
 """
 
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Optional sign, digits, then optionally a point and digits.
-VALID_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+VALID_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Exact type for money while summing; 28 integer digits leave room for any
-# total, 10 fraction digits keep every value the feeds send.
-MONEY = T.DecimalType(38, 10)
+# Exact type for money while summing: 32 digits before the point, 6 after it.
+MONEY = T.DecimalType(38, 6)
 
 
 def _col(c: Column | str) -> Column:
@@ -32,18 +31,17 @@ def measure_text(c: Column | str) -> Column:
 
 def is_valid_number(c: Column | str) -> Column:
     """True when the text spells a number; false for null and junk."""
-    return F.coalesce(measure_text(c).rlike(VALID_NUMBER), F.lit(False))
+    text = measure_text(c)
+    return F.coalesce(text.rlike(VALID_NUMBER) & text.try_cast(MONEY).isNotNull(), F.lit(False))
 
 
 def money_value(c: Column | str) -> Column:
     """Exact decimal value of a measure text, 0 when the text is invalid."""
-    parsed = measure_text(c).try_cast(MONEY)
-    return F.when(is_valid_number(c), F.coalesce(parsed, F.lit(0).cast(MONEY))) \
-        .otherwise(F.lit(0).cast(MONEY))
+    return F.when(is_valid_number(c), measure_text(c).try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
 
 
 def units_value(c: Column | str) -> Column:
-    """Whole units of a measure text (``3.0`` is 3), 0 when invalid."""
+    """Whole units of a measure text (``3.0`` is 3, and ``2.7`` is cut to 2), 0 when invalid."""
     return money_value(c).cast(T.LongType())
 
 

@@ -10,9 +10,9 @@ broadcast. Product and store tables grow with the business; they are joined
 without hints, so Spark broadcasts them only while their size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles, with
 adaptive execution splitting skewed keys. Aggregating queries go through
-:func:`resolved_sums`, which sums lines per store before the store join: the
-hot web store then contributes a bounded number of pre-aggregated rows
-instead of a tenth of all lines.
+:func:`resolved_sums`, which sums lines per product, store and week before any
+shuffle: the hot web store then contributes a bounded number of pre-aggregated
+rows instead of a tenth of all lines.
 """
 
 from __future__ import annotations
@@ -110,30 +110,33 @@ def resolved_sums(lines: DataFrame, weeks: DataFrame, product: DataFrame | None,
     """Additive totals of resolved lines grouped by ``by`` (eager aggregation).
 
     ``sums`` maps output names to line-level expressions to add up; the
-    default is ``lines``, ``units`` and ``net``. Lines are joined to the
-    calendar and the product table, summed per store and the non-store
-    grouping columns, and only then joined to the store table and summed
-    again. Sums distribute over the join, so the result equals grouping the
-    fully joined lines, while the store join sees pre-aggregated rows. Pass
+    default is ``lines``, ``units`` and ``net``. Lines meet the broadcast
+    calendar and are summed per product, store and calendar columns before
+    anything is shuffled. The sums are then joined to the product table, summed
+    again, joined to the store table and summed to the end. Sums distribute over
+    joins, so the result equals grouping the fully joined lines. Pass
     ``product=None`` or ``store=None`` to skip that dimension (then a line
     counts once, whatever its repeats in the skipped table).
     """
     sums = dict(sums or base_sums())
     cal_cols = calendar_columns or [c for c in ("year", "week", "season_week", "day_of_month")
                                     if c in by]
-    staged = lines.join(calendar_side(weeks, cal_cols), "date_id") \
-        .withColumn("date_key", F.col("date_id"))
+    staged = (lines.join(calendar_side(weeks, cal_cols), "date_id")
+              .withColumn("date_key", F.col("date_id"))
+              .select("*", *[expression.alias(f"_{m}") for m, expression in sums.items()]))
+
+    def total(df: DataFrame, keys: list[str], prefix: str = "") -> DataFrame:
+        return df.groupBy(*keys).agg(*[F.sum(prefix + m).alias(m) for m in sums])
+
+    ids = ["store_id"] * (store is not None) + ["product_id"] * (product is not None)
+    attributes = PRODUCT_ATTRS * (product is not None) + STORE_ATTRS * (store is not None)
+    out = total(staged, [c for c in dict.fromkeys(by + ids) if c not in attributes], "_")
     if product is not None:
-        staged = staged.join(clean_product(product), "product_id")
-    measures = list(sums)
-    staged = staged.select(*[c for c in dict.fromkeys(by + ["store_id"]) if c not in STORE_ATTRS],
-                           *[sums[m].alias(m) for m in measures])
-    if store is None:
-        return staged.groupBy(*by).agg(*[F.sum(m).alias(m) for m in measures])
-    inner_keys = [c for c in dict.fromkeys(by + ["store_id"]) if c not in STORE_ATTRS]
-    per_store = staged.groupBy(*inner_keys).agg(*[F.sum(m).alias(m) for m in measures])
-    joined = per_store.join(clean_store(store), "store_id")
-    return joined.groupBy(*by).agg(*[F.sum(m).alias(m) for m in measures])
+        keys = [c for c in dict.fromkeys(by + ids[:-1]) if store is None or c not in STORE_ATTRS]
+        out = total(out.join(clean_product(product), "product_id"), keys)
+    if store is not None:
+        out = total(out.join(clean_store(store), "store_id"), by)
+    return out
 
 
 def known_keys(df: DataFrame, key: str, alias: str) -> DataFrame:

@@ -88,14 +88,6 @@ def date_spine(spark: SparkSession, start: str, end: str) -> DataFrame:
                              F.expr("INTERVAL 1 DAY"))).alias("day"))
 
 
-def spine_for_calendar(calendar: DataFrame) -> DataFrame:
-    """Dates from 1 January of the calendar's first year to 31 December of its last."""
-    bounds = calendar.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    return bounds.select(F.explode(F.sequence(
-        F.make_date("lo", F.lit(1), F.lit(1)), F.make_date("hi", F.lit(12), F.lit(31)),
-        F.expr("INTERVAL 1 DAY"))).alias("day"))
-
-
 def align_calendar(calendar: DataFrame, spine: DataFrame) -> DataFrame:
     """Pair day keys with real dates on (year, week within year, day of month).
 

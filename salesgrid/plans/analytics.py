@@ -227,9 +227,11 @@ def series_first_last_sale_week(spark: SparkSession, data_dir: str) -> DataFrame
     inp = load_inputs(spark, data_dir)
     attrs = PRODUCT_ATTRS + STORE_ATTRS
     staged = (with_calendar(inp.lines, inp.weeks)
+              .groupBy("store_id", "product_id", "week")
+              .agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
               .join(inp.product.select("product_id", *PRODUCT_ATTRS), "product_id"))
     per_store = staged.groupBy("store_id", *PRODUCT_ATTRS, "week").agg(
-        F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     per_week = per_store.join(clean_store(inp.store), "store_id").groupBy(*attrs, "week").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     out = per_week.groupBy(*attrs).agg(
@@ -422,7 +424,8 @@ FROM s JOIN d USING (dow)"""
 
 def delay_days(date_id: str = "date_id", received_at: str = "received_at"):
     """Whole days from the sale day to the UTC arrival day."""
-    return F.datediff(F.to_date(F.col(received_at)), day_date(date_id)).cast("int")
+    return F.datediff(F.date_from_unix_date((F.unix_micros(F.col(received_at)) / 86_400_000_000).cast("int")),
+                      day_date(date_id)).cast("int")
 
 
 def late_sales_by_week(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:

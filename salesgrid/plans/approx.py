@@ -86,10 +86,9 @@ def approx_distinct_stores_per_product_year(spark: SparkSession, data_dir: str)
     stores of a product-year are then counted over those rows.
     """
     inp = load_inputs(spark, data_dir)
-    staged = (with_calendar(inp.lines, inp.weeks, ["year"])
-              .join(clean_product(inp.product), "product_id"))
-    per_store = staged.groupBy("product_id", "year", "store_id").agg(
-        F.count(F.lit(1)).alias("lines"))
+    per_store = (with_calendar(inp.lines, inp.weeks, ["year"])
+                 .groupBy("product_id", "year", "store_id").agg(F.count(F.lit(1)).alias("lines"))
+                 .join(clean_product(inp.product).select("product_id"), "product_id"))
     joined = per_store.join(clean_store(inp.store).select("store_id"), "store_id")
     out = joined.groupBy("product_id", "year").agg(
         F.sum("lines").alias("lines"), F.count_distinct("store_id").alias("stores"))
@@ -101,12 +100,12 @@ def sampled_country_weekly_estimate(spark: SparkSession, data_dir: str,
                                     fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
     """Weekly net sales and lines per country estimated from a seeded sample of lines.
 
-    Each line is kept with probability ``fraction`` by a seeded draw, before
-    any join, so the joins and aggregation see only the sample; the sums are
+    Each line is kept with probability ``fraction`` by a hash of its sale id and
+    the seed, so a rerun draws the same however files are split. It is drawn before any join, so the joins and aggregation see only the sample; the sums are
     scaled by ``1 / fraction``.
     """
     inp = load_inputs(spark, data_dir)
-    sample = inp.lines.where(F.rand(seed) < F.lit(fraction))
+    sample = inp.lines.where(F.pmod(F.xxhash64("sale_id", F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40)))
     sums = resolved_sums(sample, inp.weeks, inp.product, inp.store, ["country", "year", "week"])
     return sums.select("country", "year", "week",
                        (F.col("lines") / F.lit(fraction)).alias("est_lines"),

@@ -22,8 +22,6 @@ from salesgrid.plans.series import ATTRS, dense_rows
 HORIZONS = 4          # weeks ahead to forecast
 LAGS = 4              # recent weeks used as features
 LONG_WINDOW = 13      # weeks in the long trailing mean (one season)
-DIVISIONS = ["APPAREL", "FOOTWEAR", "EQUIPMENT"]
-CHANNELS = ["DIGITAL", "STORE"]
 CLUSTERS = 4
 SEED = 7
 
@@ -81,6 +79,12 @@ def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clustering
 
+def _values(df: DataFrame, column: str) -> list[str]:
+    """The different values of an attribute, whatever their case and outer spaces."""
+    value = F.upper(F.btrim(F.col(column)))
+    return [r.value for r in df.select(value.alias("value")).distinct().where("value <> ''").orderBy("value").collect()]
+
+
 def store_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: share of net sales by division, channel flags and mean weekly net sales."""
     inp = load_inputs(spark, data_dir)
@@ -90,34 +94,36 @@ def store_features(spark: SparkSession, data_dir: str) -> DataFrame:
                            None, ["store_id", "division"])
     weeks = resolved_sums(lines, inp.weeks, None, None, ["store_id", "year", "week"]).groupBy(
         "store_id").agg(F.count(F.lit(1)).alias("weeks_sold"))
-    pivot = by_div.groupBy("store_id").pivot("division", DIVISIONS).agg(F.sum("net"))
+    # The values of two attributes of the dimensions, a handful each.
+    divisions = _values(inp.product, "division")
+    channels = _values(inp.store, "channel")
+    pivot = by_div.groupBy("store_id").pivot("division", divisions).agg(F.sum("net"))
     total = by_div.groupBy("store_id").agg(F.sum("net").alias("_net"))
     stores = inp.store.groupBy("store_id").agg(
         F.upper(F.btrim(F.first("channel", ignorenulls=True))).alias("channel"))
     feats = stores.join(total, "store_id").join(pivot, "store_id", "left").join(weeks, "store_id")
     share = {d: F.when(F.col("_net") != 0, to_double(F.coalesce(F.col(d), F.lit(0))) /
-                       to_double("_net")).otherwise(0.0) for d in DIVISIONS}
+                       to_double("_net")).otherwise(0.0) for d in divisions}
     return feats.select(
         "store_id", "channel",
-        *[share[d].alias(f"{d.lower()}_share") for d in DIVISIONS],
-        *[(F.col("channel") == c).cast("double").alias(f"is_{c.lower()}") for c in CHANNELS],
+        *[share[d].alias(f"{d.lower()}_share") for d in divisions],
+        *[(F.col("channel") == c).cast("double").alias(f"is_{c.lower()}") for c in channels],
         (to_double("_net") / F.col("weeks_sold")).alias("weekly_net_sales"))
 
 
-CLUSTER_INPUTS = [f"{d.lower()}_share" for d in DIVISIONS] + [f"is_{c.lower()}" for c in CHANNELS]
-
-
 def cluster_stores(features: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Assign each store to one of ``k`` clusters of similar sales mix and size."""
+    shares = [c for c in features.columns if c.endswith("_share")]
+    inputs = shares + [c for c in features.columns if c.startswith("is_")]
     sized = features.withColumn("log_weekly_net", F.log1p(F.greatest("weekly_net_sales", F.lit(0))))
-    raw = VectorAssembler(inputCols=CLUSTER_INPUTS + ["log_weekly_net"], outputCol="raw",
-                          handleInvalid="keep").transform(sized.fillna(0.0, CLUSTER_INPUTS))
+    raw = VectorAssembler(inputCols=inputs + ["log_weekly_net"], outputCol="raw",
+                          handleInvalid="keep").transform(sized.fillna(0.0, inputs))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                             withStd=True).fit(raw).transform(raw)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select(
         "store_id", "channel", F.col("cluster").cast("int").alias("cluster"),
-        *CLUSTER_INPUTS[:len(DIVISIONS)], "weekly_net_sales")
+        *shares, "weekly_net_sales")
 
 
 def store_profile_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

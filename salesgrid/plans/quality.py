@@ -232,11 +232,12 @@ def calendar_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = stats.withColumn("missing_keys", missing)
     ok = (F.col("missing_keys") == 0) & (F.col("rows") == F.col("distinct_keys"))
     fail = F.raise_error(F.lit("calendar_days is not a gap-free run of distinct day keys"))
-    return stats.select(
+    # As a filter, the check also runs where no column is asked for.
+    return stats.where(F.when(ok, F.lit(True)).otherwise(fail.cast("boolean"))).select(
         *[F.col(c).cast("bigint").alias(c) for c in
           ["rows", "distinct_keys", "min_key", "max_key", "missing_keys", "years",
            "season_week_bad"]],
-        F.when(ok, F.lit(True)).otherwise(fail.cast("boolean")).alias("contiguous"))
+        F.lit(True).alias("contiguous"))
 
 
 # ------------------------------------------------- DuckDB reference statements
@@ -263,7 +264,7 @@ c AS (
          count(*) FILTER (WHERE date_id IS NULL) AS date_null,
          count(*) FILTER (WHERE date_id IS NOT NULL AND NOT date_ok) AS date_unknown,
          count(*) FILTER (WHERE {valid('sales_units')}
-                          AND TRY_CAST(trim(sales_units, ' ') AS DECIMAL(38,10)) < 0) AS returns,
+                          AND TRY_CAST(trim(sales_units, ' ') AS DECIMAL(38,6)) < 0) AS returns,
          count(*) FILTER (WHERE store_ok AND product_ok AND date_ok) AS resolved
   FROM flagged)
 SELECT "check", CAST(bad_rows AS BIGINT) AS bad_rows, bad_rows / (SELECT rows FROM c) AS share

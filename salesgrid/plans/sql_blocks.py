@@ -12,7 +12,7 @@ from __future__ import annotations
 def measure(col: str) -> str:
     """Exact value of a measure text, 0 unless it spells a number."""
     return (f"(CASE WHEN regexp_full_match(trim({col}, ' '), '[+-]?[0-9]+(\\.[0-9]+)?') "
-            f"THEN TRY_CAST(trim({col}, ' ') AS DECIMAL(38,10)) ELSE 0 END)")
+            f"THEN TRY_CAST(trim({col}, ' ') AS DECIMAL(38,6)) ELSE 0 END)")
 
 
 def valid(col: str) -> str:

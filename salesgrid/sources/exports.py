@@ -52,7 +52,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header line number and the position of each field name.
 
     ``header_ok`` is false when the header lacks one of the six names; such
-    a file yields no records.
+    a file yields no records, and all its lines go to quarantine.
     """
     heads = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_no"),
@@ -69,13 +69,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header line of a well-headed file with its fields and verdict.
+    """Every non-header line with its fields and verdict.
 
-    ``reason`` is null for a valid record, else ``blank``, ``too_few_fields``
-    or ``too_many_fields``. Lines of files whose header lacks a name are
-    left out (see :func:`rejected_files`).
+    ``reason`` is null for a valid record, else ``blank``, ``too_few_fields``,
+    ``too_many_fields`` or, where the file's header lacks one of the six names,
+    ``unknown_header``.
     """
-    heads = file_headers(lines).where("header_ok")
+    heads = file_headers(lines)
     body = lines.join(heads, "file_name").where(F.col("line_no") != F.col("header_no"))
     text = without_cr("line")
     blank = F.btrim(text, F.lit(" ")) == ""
@@ -83,7 +83,8 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     count = F.when(blank, F.lit(0)).otherwise(F.size(fields)).cast("int")
     reason = (F.when(blank, F.lit("blank"))
               .when(count < F.col("header_fields"), F.lit("too_few_fields"))
-              .when(count > F.col("header_fields"), F.lit("too_many_fields")))
+              .when(count > F.col("header_fields"), F.lit("too_many_fields"))
+              .when(~F.col("header_ok"), F.lit("unknown_header")))
     return body.select("*", fields.alias("_fields"), count.alias("field_count"),
                        reason.alias("reason"))
 
@@ -112,13 +113,6 @@ def malformed_export_lines(lines: DataFrame) -> DataFrame:
     return bad.select(*QUARANTINE_COLUMNS)
 
 
-def rejected_files(lines: DataFrame) -> DataFrame:
-    """Files whose header lacks one of the six field names, with their line counts."""
-    heads = file_headers(lines).where(~F.col("header_ok")).select("file_name")
-    return lines.join(heads, "file_name").groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"))
-
-
 def export_sales_lines(records: DataFrame) -> DataFrame:
     """Records shaped as typed sales lines (the columns the report sums)."""
     return records.select(

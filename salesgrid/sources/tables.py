@@ -78,7 +78,7 @@ def typed(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame
 
 
 def read_table(spark: SparkSession, location: str, name: str,
-               schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
+               schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``location`` with its declared schema.
 
     A missing table raises :class:`MissingTableError` naming it.
@@ -86,7 +86,7 @@ def read_table(spark: SparkSession, location: str, name: str,
     schema = schema or SCHEMAS[name]
     path = table_path(location, name)
     try:
-        df = spark.read.format(fmt).load(path)
+        df = spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             raise MissingTableError(f"input table {name!r} is missing: {path}") from None
@@ -112,6 +112,49 @@ STAR_TABLES = {"sales": "pos_sales", "product": "product_master",
                "store": "store_master", "calendar": "calendar_days"}
 
 
+# Headers of the CSV files, and the columns that they fill.
+CSV_COLUMNS = {
+    "pos_sales": {"saleId": "sale_id", "netSales": "net_sales", "salesUnits": "sales_units",
+                  "storeId": "store_id", "dateId": "date_id", "productId": "product_id"},
+    "product_master": {"productid": "product_id", "division": "division", "gender": "gender", "category": "category"},
+    "store_master": {"storeid": "store_id", "channel": "channel", "country": "country"},
+    "calendar_days": {"datekey": "date_key", "datecalendarday": "day_of_month",
+                      "datecalendaryear": "year", "weeknumberofseason": "season_week"},
+}
+# Quotes are doubled inside quoted fields, which may hold line breaks. An empty
+# field is null; a quoted empty one is read as this mark, to tell it from null.
+_EMPTY = "\x00"
+CSV_OPTIONS = {"header": "true", "emptyValue": _EMPTY, "multiLine": "true", "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
+
+
+def load_star_csv(spark: SparkSession, paths: dict[str, str]) -> Star:
+    """Load the star from CSV files, finding columns by their header names.
+
+    ``paths`` names the file or folder of each table. Other columns are ignored,
+    and a missing file or column fails by name. ``received_at`` is null if the
+    sales file lacks it.
+    """
+    frames = {}
+    for role, name in STAR_TABLES.items():
+        try:
+            df = spark.read.options(**CSV_OPTIONS).csv(paths[name])
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                raise MissingTableError(f"input table {name!r} is missing: {paths[name]}") from None
+            raise
+        missing = [header for header in CSV_COLUMNS[name] if header not in df.columns]
+        if missing:
+            raise ValueError(f"{name} lacks columns {missing}")
+        text = lambda header: F.when(F.col(f"`{header}`") == _EMPTY, "").otherwise(F.col(f"`{header}`"))
+        df = df.select(*[text(header).alias(column) for header, column in CSV_COLUMNS[name].items()],
+                       *[c for c in df.columns if c == "received_at"])
+        if name == "pos_sales" and "received_at" not in df.columns:
+            df = df.withColumn("received_at", F.lit(None).cast("timestamp"))
+        frames[role] = typed(df, SCHEMAS[name], name)
+    return Star(**frames)
+
+
 def load_star(spark: SparkSession, location: str) -> Star:
     """Load pos_sales, product_master, store_master and calendar_days.
 

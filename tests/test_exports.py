@@ -36,8 +36,7 @@ def brute_force(data_dir):
     for name, g in df.groupby("file_name"):
         g = g.sort_values("line_no")
         header = [h.strip(" ") for h in fields(g.iloc[0]["line"].removesuffix("\r"))]
-        if not all(n in header for n in NAMES):
-            continue
+        known = all(n in header for n in NAMES)
         for row in g.iloc[1:].itertuples():
             text = row.line.removesuffix("\r")
             if text.strip(" ") == "":
@@ -48,6 +47,9 @@ def brute_force(data_dir):
                 reason = "too_few_fields" if len(f) < len(header) else "too_many_fields"
                 bad.append((name, row.line_no, row.line, reason, len(f)))
                 continue
+            if not known:
+                bad.append((name, row.line_no, row.line, "unknown_header", len(f)))
+                continue
             v = {col: (f[header.index(n)] or None) for n, col in NAMES.items()}
             records.append((name, row.line_no, v["sale_id"], v["net_sales"], v["sales_units"],
                             v["store_id"], int(v["date_id"]) if v["date_id"] else None,
@@ -76,7 +78,7 @@ def test_quoted_fields_and_header_order(spark):
             ("f.csv", 4, "9000,001\r"),
             ("f.csv", 5, "  \r"),
             ("g.csv", 1, "dateId,productId,saleId,storeId,netSales"),
-            ("g.csv", 2, "1,2,3,4,5")]
+            ("g.csv", 7, "1,2,3,4,5")]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string").withColumn(
         "received_at", __import__("pyspark.sql.functions", fromlist=["x"]).current_timestamp())
     from salesgrid.sources.exports import malformed_export_lines, parse_export_lines
@@ -86,7 +88,7 @@ def test_quoted_fields_and_header_order(spark):
         "12,3", "  1.50 ", 1.5, 2)
     assert (recs[3].net_sales, recs[3].sales_units, recs[3].measure_units) == (None, None, 0)
     bad = {r.line_no: (r.reason, r.field_count) for r in malformed_export_lines(lines).collect()}
-    assert bad == {4: ("too_few_fields", 2), 5: ("blank", 0)}
+    assert bad == {4: ("too_few_fields", 2), 5: ("blank", 0), 7: ("unknown_header", 5)}
 
 
 def test_ingest_takes_each_file_once(spark, small_dir, tmp_out):

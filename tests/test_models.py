@@ -32,7 +32,7 @@ def test_every_store_sits_in_its_nearest_cluster(spark, small_dir):
     out = m.store_profile_clustering(spark, small_dir).toPandas()
     assert out.store_id.is_unique and len(out) == feats.count()
     assert out.cluster.between(0, m.CLUSTERS - 1).all()
-    cols = m.CLUSTER_INPUTS[:3]
+    cols = [c for c in feats.columns if c.endswith("_share")]
     x = out[cols].to_numpy()
     # Points of one cluster lie closer to their own cluster mean than to others on average.
     centres = out.groupby("cluster")[cols].mean()
