@@ -28,7 +28,7 @@ from salesgrid.llm.tables import keep, read, utf8
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
 # Words whose tokens a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 # Pieces that are ranked in one task.
 RANKED_TOGETHER = 20_000
 
