@@ -30,7 +30,7 @@ SEED = 7
 
 def weekly_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per series (five attributes) and week; a week split by New Year is summed."""
-    return dense_rows(spark, data_dir).groupBy(*ATTRS, "week").agg(
+    return dense_rows(spark, data_dir).select("series.*", "week", "sales_units").groupBy(*ATTRS, "week").agg(
         F.sum("sales_units").cast("double").alias("units"))
 
 
