@@ -134,7 +134,9 @@ def weekly_report_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines that differ only in sale id are different sales and all count.
     """
     inp = load_inputs(spark, data_dir)
-    return dense_report(inp, lines=first_copies(inp.lines))
+    # Only what the report sums by and adds up goes through the shuffle.
+    lines = inp.lines.select("sale_id", "received_at", "store_id", "date_id", "product_id", "units", "net")
+    return dense_report(inp, lines=first_copies(lines))
 
 
 def first_copies(lines: DataFrame) -> DataFrame:
