@@ -37,7 +37,7 @@ LONGEST_TAUGHT = 50
 # Words up to this length are worked out many at a time.
 SHORT = 40
 # Words remembered by a Python worker.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _WORDS = re.compile(r"[^\W\d_]+")
 _SMALL = 1e-100
 
@@ -179,8 +179,8 @@ class _KnownWords:
         self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new))))
         short = [w for w in new if len(w) <= SHORT]
         rows = [np.zeros((len(new), len(self.model.languages)))]
-        for i in range(0, len(short), 20_000):
-            part = short[i:i + 20_000]
+        for i in range(0, len(short), 5_000):
+            part = short[i:i + 5_000]
             at = np.array([self.rows[w] for w in part]) - len(self.table)
             rows[0][at] = np.log(np.maximum(self._probabilities(part), 1e-300))
         for w in new:
