@@ -1,4 +1,4 @@
-"""Finding licence notices in texts, paragraph by paragraph.
+"""Finding licence notices in texts, on one line or wrapped over several.
 
 A logistic regression over words and word pairs tells the licence family of a
 paragraph, or that it is none. It is trained on the wording of public licences,
@@ -7,14 +7,16 @@ then set so that hardly any ordinary paragraph held out from training gets a
 family. A prediction counts only if the paragraph also holds most of one of the
 family's templates.
 
-The model is small enough to be written into the query as constants. Most
-paragraphs lack every word that it knows and are passed over at once.
+A paragraph is a line, or neighbouring lines that hold a template together.
+The model is small enough to be written into the query as constants. Most lines
+lack every word that it knows, and no notice is looked for from there on.
 """
 
 from __future__ import annotations
 
 import json
 import random
+import re
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -105,6 +107,17 @@ def _grams(words: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
 
 
+def _wording() -> tuple[Column, int]:
+    """The templates as ``family``, ``grams`` and ``length`` in words, and the greatest length."""
+    rows = []
+    for family, texts in templates().items():
+        for words in (re.findall("[a-z0-9]+", text.lower()) for text in texts):
+            grams = dict.fromkeys([*words, *map(" ".join, zip(words, words[1:]))])
+            rows.append({"family": family, "grams": list(grams), "length": len(words)})
+    return (_constant(rows, "array<struct<family: string, grams: array<string>, length: int>>"),
+            max(row["length"] for row in rows))
+
+
 def paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """The lines of each text as ``id``, ``paragraph`` (from 0) and ``line``."""
     return docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, "\n")).alias("paragraph", "line"))
@@ -171,6 +184,45 @@ def learn(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     return model
 
 
+def _once(value: Column, name: str) -> Column:
+    """Exploding a single value has Spark work it out once, not for every use."""
+    return F.explode(F.array(value)).alias(name)
+
+
+def _line_groups(docs: DataFrame, model: Model, id_column: str, text_column: str, longest: int) -> DataFrame:
+    """Each line with a known word, with the lines after it that a notice from there on can reach.
+
+    Every wrapped line but the first and last holds nothing but the notice, so
+    the lines between them have at most ``longest`` words.
+    """
+    def reach(words: Column) -> Column:
+        state = lambda between, lines: F.struct(between.cast("int").alias("between"), lines.cast("int").alias("lines"))
+        return F.aggregate(F.slice(words, 2, 2 * longest), state(F.lit(0), F.lit(1)),
+                           lambda a, w: F.when(a["between"] <= longest, state(a["between"] + F.size(w), a["lines"] + 1)).otherwise(a),
+                           lambda a: a["lines"])
+
+    starts = F.filter(F.transform("words", lambda w, i: F.when(model.is_open(w), F.struct(
+        i.alias("paragraph"), F.slice("lines", i + 1, 2 * longest + 1).alias("lines"),
+        F.slice("words", i + 1, 2 * longest + 1).alias("words")))), lambda s: s.isNotNull())
+    return (docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
+            .select("id", "row", _once(F.split("text", "\n"), "lines"))
+            .select("id", "row", "lines", _once(F.transform("lines", words_of), "words"))
+            .select("id", "row", F.explode(starts).alias("start")).select("id", "row", "start.*")
+            .select("id", "row", "paragraph", "lines", "words", _once(reach(F.col("words")), "reach"))
+            .select("id", "row", "paragraph", F.slice("lines", F.lit(1), F.col("reach")).alias("lines"),
+                    F.slice("words", F.lit(1), F.col("reach")).alias("words")))
+
+
+def _apart(found: Column) -> Column:
+    """The best of the notices that share lines, if of one family or one within the other."""
+    last = lambda n: n["paragraph"] + n["size"]
+    within = lambda a, b: (a["paragraph"] >= b["paragraph"]) & (last(a) <= last(b))
+    same = lambda a, b: (a["paragraph"] < last(b)) & (b["paragraph"] < last(a)) & (
+        (a["family"] == b["family"]) | within(a, b) | within(b, a))
+    return F.aggregate(F.array_sort(found), F.filter(found, lambda n: F.lit(False)),
+                       lambda kept, n: F.when(F.exists(kept, lambda k: same(k, n)), kept).otherwise(F.concat(kept, F.array(n))))
+
+
 def find_licenses(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text",
                   least_overlap: float = 0.8) -> DataFrame:
     """The paragraphs that are licence notices.
@@ -179,28 +231,39 @@ def find_licenses(docs: DataFrame, model: Model, id_column: str = "doc_id", text
     ``family``, ``probability``, ``overlap`` (the share of a template's words and
     word pairs that the paragraph has, of the best one) and ``notice``, its text.
 
-    Null and empty texts have no notice. Repeated rows and repeated notices each
-    return rows. Other columns are not read.
+    A notice has as many lines as it takes to hold its template. Notices of one
+    family that share a line count as one. Null and empty texts have no notice.
+    Repeated rows and repeated notices each return rows. Other columns are not
+    read.
     """
-    wording = _constant([[families, text] for families, texts in templates().items() for text in texts], "array<array<string>>")
-    wording = F.transform(wording, lambda t: F.struct(t[0].alias("family"), _grams(words_of(t[1])).alias("grams")))
-    # Exploding a single value has Spark work it out once, not for every use.
-    once = lambda value, name: F.explode(F.array(value)).alias(name)
-    overlap = F.array_max(F.transform(
-        F.filter("wording", lambda t: t["family"] == F.col("family")),
-        lambda t: F.size(F.array_intersect(t["grams"], "grams")) / F.size(t["grams"])))
-    columns = ["id", "paragraph", "line"]
-    return (paragraphs(docs, id_column, text_column)
-            .select(*columns, words_of(F.col("line")).alias("words")).where(model.is_open(F.col("words")))
-            .select(*columns, "words", once(model.scores(F.col("words")), "scores"))
-            .withColumn("top", F.array_max("scores")).where("top > scores[0]")
-            .withColumn("family", F.element_at(_constant(model.families, "array<string>"),
-                                               F.array_position("scores", F.col("top")).cast("int")))
-            .withColumn("probability", 1 / F.aggregate("scores", F.lit(0.0), lambda n, s: n + F.exp(s - F.col("top"))))
-            .withColumn("grams", _grams(F.col("words"))).withColumn("wording", wording)
-            .select(*columns, "family", "probability", once(overlap, "overlap"))
-            .where(F.col("overlap") >= least_overlap)
-            .select(F.col("id").alias(id_column), "paragraph", "family", "probability", "overlap", F.col("line").alias("notice")))
+    wording, longest = _wording()
+    shared = lambda t: F.size(F.array_intersect(t["grams"], "grams"))
+    # A further line has to bring more than a stray word.
+    fit = F.array_max(F.transform(
+        F.filter("wording", lambda t: (t["family"] == F.col("family")) & (t["length"] >= F.col("between"))
+                 & (shared(t) >= least_overlap * F.size(t["grams"]))),
+        lambda t: F.struct(((shared(t) - F.col("size") + 1) / F.size(t["grams"])).alias("rank"),
+                           (shared(t) / F.size(t["grams"])).alias("overlap"))))
+    columns = ["id", "row", "paragraph", "size", "notice"]
+    found = (_line_groups(docs, model, id_column, text_column, longest).withColumn("wording", wording)
+             .select("*", _once(_grams(F.flatten("words")), "grams"))
+             .where(F.exists("wording", lambda t: shared(t) >= least_overlap * F.size(t["grams"]))).drop("grams")
+             .select("*", F.explode(F.sequence(F.lit(1), F.size("lines"))).alias("size"))
+             .select("id", "row", "paragraph", "size", "wording",
+                     F.array_join(F.slice("lines", F.lit(1), F.col("size")), "\n").alias("notice"),
+                     F.size(F.flatten(F.slice("words", F.lit(2), F.greatest(F.col("size") - 2, F.lit(0))))).alias("between"),
+                     _once(F.flatten(F.slice("words", F.lit(1), F.col("size"))), "words"))
+             .select(*columns, "wording", "between", "words", _once(model.scores(F.col("words")), "scores"))
+             .withColumn("top", F.array_max("scores")).where("top > scores[0]")
+             .withColumn("family", F.element_at(_constant(model.families, "array<string>"),
+                                                F.array_position("scores", F.col("top")).cast("int")))
+             .withColumn("probability", 1 / F.aggregate("scores", F.lit(0.0), lambda n, s: n + F.exp(s - F.col("top"))))
+             .withColumn("grams", _grams(F.col("words")))
+             .select(*columns, "family", "probability", _once(fit, "fit")).where("fit IS NOT NULL"))
+    notice = F.struct((-F.col("fit.rank")).alias("rank"), "size", "paragraph", "family", "probability", "fit.overlap", "notice")
+    return (found.groupBy("row").agg(F.first("id").alias("id"), F.collect_list(notice).alias("found"))
+            .select("id", F.explode(_apart(F.col("found"))).alias("n"))
+            .select(F.col("id").alias(id_column), "n.paragraph", "n.family", "n.probability", "n.overlap", "n.notice"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,29 @@ def test_notices_among_ordinary_paragraphs(spark):
     assert find_licenses(docs, learn(docs.limit(0))).count() >= len(want)
 
 
+def test_wrapped_notices(spark):
+    """Notices as licence files and source headers wrap them, between made-up lines."""
+    notices = {
+        "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\n"
+               "in the Software without restriction, including without limitation the rights",
+        "BSD": "Redistribution and use in source and binary forms, with or without\n"
+               "modification, are permitted provided that the following conditions are met:",
+        "GPL": " * This program is free software: you can redistribute it and/or modify\n"
+               " * it under the terms of the GNU General Public License as published by\n"
+               " * the Free Software Foundation, either version 3 of the License, or",
+        "Apache": "# you may not use this file except in compliance with the License.\n"
+                  "# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0",
+    }
+    prose = ["The river runs by the old house.", "A green hill rises behind it.", "She walks there in the evening."]
+    rows = [(f, "\n".join([*prose, n, *prose, n])) for f, n in notices.items()]
+    rows += [(None, "\n".join(prose * 3))] * 50
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    got = find_licenses(docs, learn(docs.where("doc_id IS NULL"))).collect()
+    want = [(f, f, at, n) for f, n in notices.items() for at in (3, 7 + n.count("\n"))]
+    assert sorted((r.doc_id, r.family, r.paragraph, r.notice) for r in got) == sorted(want)
+
+
 def test_all_documents(spark, small_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     named = {(i, n) for i, text in texts.items() for n, line in enumerate(text.split("\n")) if "license" in line.lower()}
