@@ -3,9 +3,9 @@
 A logistic regression over words and word pairs tells the licence family of a
 paragraph, or that it is none. It is trained on the wording of public licences,
 and on ordinary paragraphs of the corpus for the unknown class, whose weight is
-then set so that hardly any ordinary paragraph held out from training gets a
-family. A prediction counts only if the paragraph also holds most of one of the
-family's templates.
+then set so that hardly any ordinary line of the whole corpus gets a family. A
+prediction counts only if the paragraph also holds most of one of the family's
+templates.
 
 A paragraph is a line, or neighbouring lines that hold a template together.
 The model is small enough to be written into the query as constants. Most lines
@@ -107,10 +107,10 @@ def _grams(words: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
 
 
-def _wording() -> tuple[Column, int]:
-    """The templates as ``family``, ``grams`` and ``length`` in words, and the greatest length."""
+def _wording(of: dict[str, list[str]]) -> tuple[Column, int]:
+    """Templates as ``family``, ``grams`` and ``length`` in words, and the greatest length."""
     rows = []
-    for family, texts in templates().items():
+    for family, texts in of.items():
         for words in (re.findall("[a-z0-9]+", text.lower()) for text in texts):
             grams = dict.fromkeys([*words, *map(" ".join, zip(words, words[1:]))])
             rows.append({"family": family, "grams": list(grams), "length": len(words)})
@@ -142,25 +142,68 @@ class Model:
                            lambda sums, g: F.zip_with(sums, weights[g], lambda a, b: a + b))
 
 
+def _once(value: Column, name: str) -> Column:
+    """Exploding a single value has Spark work it out once, not for every use."""
+    return F.explode(F.array(value)).alias(name)
+
+
+def _is_licensed(line: Column, grams: Column, known: list[str]) -> Column:
+    """Whether a line names a licence, holds most of a notice or is a piece of a wrapped one.
+
+    Such a piece has little of its template, but hardly anything else.
+    """
+    names = {"[^a-z0-9]+".join(re.findall("[a-z0-9]+", name.lower())) for of in NAMES.values() for name in of}
+    notices, _ = _wording(NOTICES)
+    part = F.filter(grams, lambda g: g.isin(known))
+    return (F.lower(line).rlike(rf"\b({'|'.join(sorted(names))})\b") | (2 * F.size(part) >= F.size(grams))
+            | F.exists(notices, lambda t: F.size(F.array_intersect(t["grams"], grams)) >= 0.8 * F.size(t["grams"])))
+
+
+def _false_margin(lines: DataFrame, model: Model, known: list[str], false_share: float) -> float:
+    """What at most ``false_share`` of the ordinary ones among ``lines(line, words)`` exceed, at least 0."""
+    best = lambda scores: F.array_max(F.slice(scores, 2, len(NAMES))) - scores[0]
+    least = max(model.intercepts[1:]) - model.intercepts[0]
+    margins = (lines.select("line", "words", _once(F.when(model.is_open(F.col("words")), model.scores(F.col("words"))), "scores"))
+               .select("line", "words", F.coalesce(best(F.col("scores")), F.lit(least)).alias("margin"))
+               .select("line", "margin", _once(F.when(F.col("margin") > 0, _grams(F.col("words"))), "grams"))
+               .where((F.col("margin") <= 0) | ~_is_licensed(F.col("line"), F.col("grams"), known)))
+    # Hundredths of margins are few, however many lines there are.
+    counts = dict(margins.groupBy(F.ceil(100 * F.greatest("margin", F.lit(0.0))).alias("m")).count().collect())
+    allowed = false_share * sum(counts.values())
+    for margin in sorted(counts, reverse=True):
+        allowed -= counts[margin]
+        if allowed < 0:
+            return margin / 100
+    return 0.0
+
+
 def learn(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_docs: int = 1000,
           copies: int = 4, false_share: float = 1e-4) -> Model:
-    """Train on the templates and on the paragraphs of at most ``sample_docs`` documents.
+    """Train on the templates and on half of the lines of at most ``sample_docs`` documents.
 
-    Half of these paragraphs set the unknown class: at most ``false_share`` of
-    them may get a family. Paragraphs that name a licence are left out of both.
+    The other half of the lines, those of all documents, set the unknown class:
+    at most ``false_share`` of them may get a family. Lines that name a licence
+    or have a notice's wording are left out of both.
     """
     spark = docs.sparkSession
-    chosen = docs.select(F.col(id_column).alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(sample_docs)
-    ordinary = keep(paragraphs(docs.join(F.broadcast(chosen), F.col(id_column) == F.col("chosen"), "left_semi"), id_column, text_column)
-                    .where("NOT lower(line) RLIKE 'licen[cs]e|copyright' AND length(line) < 2000")
-                    .select(words_of(F.col("line")).alias("words"), (F.pmod(F.xxhash64("line"), F.lit(2)) == 0).alias("held_out")),
-                    "ordinary-paragraphs")
-    total = ordinary.count()
-    # The words that a hundredth of ordinary paragraphs have tell nothing by themselves.
     texts = [text for of in templates().values() for text in of]
     wording = (spark.range(1).select(F.explode(_constant(texts, "array<string>")).alias("text"))
                .select(F.explode(_grams(words_of(F.col("text")))).alias("gram")).distinct())
-    known = {r.gram for r in wording.collect()}
+    known = sorted(r.gram for r in wording.collect())
+
+    def lines(of: DataFrame, held_out: int) -> DataFrame:
+        return (paragraphs(of, id_column, text_column)
+                .where("NOT lower(line) RLIKE 'licen[cs]e|copyright' AND length(line) < 2000")
+                .where(F.pmod(F.xxhash64("line"), F.lit(2)) == 1 - held_out)
+                .select("line", _once(words_of(F.col("line")), "words")))
+
+    chosen = docs.select(F.col(id_column).alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(sample_docs)
+    sample = docs.join(F.broadcast(chosen), F.col(id_column) == F.col("chosen"), "left_semi")
+    ordinary = keep(lines(sample, 0).select("line", "words", _once(_grams(F.col("words")), "grams"))
+                    .where((F.size("words") == 0) | ~_is_licensed(F.col("line"), F.col("grams"), known))
+                    .select("words"), "ordinary-paragraphs")
+    total = ordinary.count()
+    # The words that a hundredth of ordinary paragraphs have tell nothing by themselves.
     common = {r.word for r in ordinary.select(F.explode(F.array_distinct("words")).alias("word"))
               .where(F.col("word").isin([g for g in known if " " not in g]))
               .groupBy("word").count().where(F.col("count") > 0.01 * total).collect()}
@@ -170,25 +213,17 @@ def learn(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     rows = [[families.index(family), text] for family, text in _variants(copies)]
     positive = (spark.range(1).select(F.explode(_constant(rows, "array<array<string>>")).alias("row"))
                 .select(F.col("row")[0].cast("double").alias("label"), _grams(words_of(F.col("row")[1])).alias("grams")))
-    negative = ordinary.where("NOT held_out").select(F.lit(0.0).alias("label"), _grams(F.col("words")).alias("grams"))
+    negative = ordinary.select(F.lit(0.0).alias("label"), _grams(F.col("words")).alias("grams"))
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
     vectors = vectors.setBinary(True).transform(positive.unionByName(negative))
     fitted = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, standardization=False).fit(vectors)
     weights = np.round(fitted.coefficientMatrix.toArray().T, 4).tolist()
     model = Model(families, dict(zip(vocabulary, weights)), fitted.interceptVector.toArray().tolist())
 
-    scores = model.scores(F.col("words"))
-    margin = F.array_max(F.slice(scores, 2, len(NAMES))) - scores[0]
-    highest = ordinary.where("held_out").agg(F.percentile_approx(margin, 1 - false_share, 1_000_000)).first()[0]
-    model.intercepts[0] += max(0.0, highest or 0.0)
+    model.intercepts[0] += _false_margin(lines(docs, 1), model, known, false_share)
     return model
 
 
-def _once(value: Column, name: str) -> Column:
-    """Exploding a single value has Spark work it out once, not for every use."""
-    return F.explode(F.array(value)).alias(name)
-
-
 def _line_groups(docs: DataFrame, model: Model, id_column: str, text_column: str, longest: int) -> DataFrame:
     """Each line with a known word, with the lines after it that a notice from there on can reach.
 
@@ -236,7 +271,7 @@ def find_licenses(docs: DataFrame, model: Model, id_column: str = "doc_id", text
     Repeated rows and repeated notices each return rows. Other columns are not
     read.
     """
-    wording, longest = _wording()
+    wording, longest = _wording(templates())
     shared = lambda t: F.size(F.array_intersect(t["grams"], "grams"))
     # A further line has to bring more than a stray word.
     fit = F.array_max(F.transform(

@@ -65,6 +65,18 @@ def test_wrapped_notices(spark):
     assert sorted((r.doc_id, r.family, r.paragraph, r.notice) for r in got) == sorted(want)
 
 
+def test_notices_in_training_texts(spark):
+    """Strong notices without the word licence do not hide weaker ones."""
+    strong = ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+              "documentation files, to deal in the Software without restriction", "Redistribution and use in source and binary "
+              "forms, with or without modification, are permitted provided that the following conditions are met"]
+    weak = ["Released under CC BY 4.0.", "Distributed under GPLv3.", "Released under MPL 2.0."]
+    prose = ["The river runs by the old house.", "A green hill rises behind it.", "She walks there in the evening."]
+    rows = [(i, f"{prose[i % 3]}\n{notice} {i}") for i, notice in enumerate((strong + weak) * 8)]
+    docs = spark.createDataFrame(rows + [(i, "\n".join(prose)) for i in range(100, 200)], "doc_id long, text string")
+    assert {r.doc_id for r in find_licenses(docs, learn(docs)).collect()} == set(range(40))
+
+
 def test_all_documents(spark, small_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     named = {(i, n) for i, text in texts.items() for n, line in enumerate(text.split("\n")) if "license" in line.lower()}
