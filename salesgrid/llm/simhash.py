@@ -120,11 +120,15 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
                             shingle_words: int = 3) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id; all columns stay.
 
-    Of rows that share an id, one stays.
+    Rows are told apart by a key of their own, so different texts all stay if
+    they share an id or have none.
     """
-    groups = near_duplicates(docs, id_column, text_column, shingle_words)
-    first = groups.where(F.col(id_column).eqNullSafe(F.col("component"))).select(F.col(id_column).alias("first")).distinct()
-    return docs.join(first, F.col(id_column).eqNullSafe(F.col("first")), "left_semi").dropDuplicates([id_column])
+    keyed = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    # Rows without an id come last.
+    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicates(keyed.select(key.alias("key"), text_column), "key", text_column, shingle_words)
+    first = groups.where("key.row = component.row").select(F.col("key.row").alias("_row"))
+    return keyed.join(first, "_row", "left_semi").drop("_row")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

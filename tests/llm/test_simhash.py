@@ -7,7 +7,7 @@ import random
 import xxhash
 
 from salesgrid.llm.components import component_roots
-from salesgrid.llm.simhash import fingerprint, near_duplicates, near_fingerprints
+from salesgrid.llm.simhash import fingerprint, near_duplicates, near_fingerprints, without_near_duplicates
 
 
 def plain_fingerprint(text: str) -> int:
@@ -72,3 +72,12 @@ def test_groups_of_texts(spark):
     prints = [plain_fingerprint(t or "") for t in texts]
     assert got == {i + 5: (p, g + 5) for i, (p, g) in enumerate(zip(prints, groups(prints)))}
     assert near_duplicates(rows.limit(0)).collect() == []
+
+
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["sun", "sea", "hill", "tree", "road"]) for _ in range(200)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]),
+            (8, texts[3]), (9, texts[4]), (None, texts[4]), (3, texts[5])]
+    got = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id or 0) for r in got) == sorted(zip(texts, (0, 0, 7, 7, 9, 3)))
