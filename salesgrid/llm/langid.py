@@ -38,6 +38,10 @@ LONGEST_TAUGHT = 50
 SHORT = 40
 # Words remembered by a Python worker.
 REMEMBERED = 200_000
+# How far below its language's usual log probability a text may lie: a share of
+# it, and so many standard deviations of as many words.
+LEAST_LIKE = 0.4
+DEVIATIONS = 4.0
 _WORDS = re.compile(r"[^\W\d_]+")
 _SMALL = 1e-100
 
@@ -48,6 +52,9 @@ class Model(NamedTuple):
     languages: list[str]
     pieces: dict[str, tuple[float, ...]]
     longest: int
+    # For each language the log probability per letter of the texts that taught
+    # it, and the standard deviation of a word's from that.
+    usual: tuple[tuple[float, float], ...] = ()
 
 
 def words_of(text: str) -> list[str]:
@@ -157,7 +164,38 @@ def learn(labelled: DataFrame, pieces: list[str], texts_per_language: int = 500,
         current = {lang: {p: n / total for p, n in of.items()} for lang, of in counts.items()
                    for total in [sum(of.values())]}
         shared.unpersist()
-    return Model(languages, {p: tuple(current[lang][p] for lang in languages) for p in pieces}, longest)
+    model = Model(languages, {p: tuple(current[lang][p] for lang in languages) for p in pieces}, longest)
+    return model._replace(usual=_usual(words, model)) if languages else model
+
+
+def _usual(words: DataFrame, model: Model) -> tuple[tuple[float, float], ...]:
+    """``Model.usual`` from ``words(lang, word, n)``."""
+    shared = words.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = _KnownWords(shared.value)
+        for batch in batches:
+            known.add(set(batch["word"]))
+            rows = [known.rows[w] for w in batch["word"]]
+            places = [shared.value.languages.index(lang) for lang in batch["lang"]]
+            yield pd.DataFrame({"lang": batch["lang"], "n": batch["n"], "letters": batch["word"].map(len).astype(float),
+                                "fit": known.table[rows, places]})
+
+    sums = {r.lang: r for r in words.mapInPandas(measure, "lang string, n long, letters double, fit double").groupBy("lang").agg(
+        F.sum("n").alias("n"), F.sum(F.expr("n * letters")).alias("l"), F.sum(F.expr("n * fit")).alias("f"),
+        F.sum(F.expr("n * letters * letters")).alias("ll"), F.sum(F.expr("n * letters * fit")).alias("lf"),
+        F.sum(F.expr("n * fit * fit")).alias("ff")).collect()}
+    usual = []
+    for of in map(sums.__getitem__, model.languages):
+        mean = of.f / of.l
+        usual.append((mean, math.sqrt(max(0.0, of.ff - 2 * mean * of.lf + mean * mean * of.ll) / of.n)))
+    return tuple(usual)
+
+
+def _is_like(fit: float, letters: int, words: int, usual: tuple[float, float]) -> bool:
+    """Whether a text's log probability is about what its language's texts have."""
+    mean, deviation = usual
+    return fit >= (1 + LEAST_LIKE) * mean * letters - DEVIATIONS * deviation * math.sqrt(words)
 
 
 class _KnownWords:
@@ -225,7 +263,8 @@ def _stretches(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[li
     yield held
 
 
-def _predictor(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _predictor(model, only_taught: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Languages and scores of texts; with ``only_taught``, texts unlike their language's score 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _KnownWords(model.value)
         for batch in batches:
@@ -243,7 +282,8 @@ def _predictor(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     fit = known.table[rows].sum(axis=0)
                     best = int(fit.argmax())
                     langs.append(model.value.languages[best])
-                    scores.append(float(1 / np.exp(fit - fit[best]).sum()))
+                    taught = not only_taught or _is_like(fit[best], sum(map(len, words)), len(words), model.value.usual[best])
+                    scores.append(float(1 / np.exp(fit - fit[best]).sum()) if taught else 0.0)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                              ["id", "lang_pred", "score"])
     return run
@@ -271,12 +311,14 @@ def in_known_languages(docs: DataFrame, model: Model, text_column: str = "text",
                        least_score: float = 0.5) -> DataFrame:
     """The documents whose language is clear, with it in ``lang_column``; other columns stay.
 
-    Texts without a letter go, and those of which no language holds ``least_score``.
+    Texts without a letter go, those of which no language holds ``least_score``,
+    and those far less probable in their likeliest language than the texts that
+    taught it, as texts in any other language are.
     """
     if not model.languages:
         return docs.limit(0)
     text, lang = docs.columns.index(text_column), docs.columns.index(lang_column)
-    predict = _predictor(docs.sparkSession.sparkContext.broadcast(model))
+    predict = _predictor(docs.sparkSession.sparkContext.broadcast(model), only_taught=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []

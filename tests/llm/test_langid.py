@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesgrid.llm import langid
 from salesgrid.llm.tables import read
@@ -46,6 +47,17 @@ def test_accuracy_on_held_out_texts(spark, small_dir):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_untaught_language_is_rejected(spark, small_dir):
+    docs = read(spark, small_dir, "documents").where("size(split(text, ' ')) > 20")
+    for untaught in ("de", "es"):
+        model = langid.learn_from_documents(docs.where(F.col("lang") != untaught))
+        kept = {r.doc_id for r in langid.in_known_languages(docs, model).collect()}
+        rows = docs.select("doc_id", "lang").collect()
+        other = [r.doc_id in kept for r in rows if r.lang == untaught]
+        taught = [r.doc_id in kept for r in rows if r.lang != untaught]
+        assert sum(other) <= 0.05 * len(other) and sum(taught) >= 0.97 * len(taught), (untaught, sum(other), len(other), sum(taught), len(taught))
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, score int"
     docs = spark.createDataFrame([
