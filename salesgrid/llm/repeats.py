@@ -151,15 +151,18 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     A null text counts as empty, and texts shorter than ``window`` bytes stay
     whole. Repeated rows are copies of each other, so their texts go if long
-    enough. The id names a text: where rows share an id and differ in text,
-    each loses the offsets found in any of them. Other columns are not read.
+    enough. Ids may be null or shared by different texts. Other columns are not
+    read.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # Equal texts have equal runs, so a hash of the whole text beside the id tells enough apart.
+    name = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
+    key = F.unhex(F.md5(F.concat_ws("\n", name, F.col(text_column)).cast("binary")))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), key.alias("key"))
     kind = texts.schema["id"].dataType.simpleString()
-    runs = keep(repeated_windows(texts, window, anchor)
-                .groupBy(F.col("id").alias("of"))
-                .agg(F.collect_list(F.struct("start", "length")).alias("runs")), "repeated-windows")
-    return (texts.join(runs, F.col("id").eqNullSafe(F.col("of")), "left")
+    runs = keep(repeated_windows(texts.select(F.col("key").alias("id"), "text"), window, anchor)
+                .groupBy(F.col("id").alias("key"))
+                .agg(F.collect_set(F.struct("start", "length")).alias("runs")), "repeated-windows")
+    return (texts.join(runs, "key", "left")
             .select("id", "text", "runs")
             .mapInArrow(_cut(window), f"id {kind}, kept binary, removed array<struct<start: long, end: long>>")
             .withColumnRenamed("id", id_column))

@@ -58,6 +58,14 @@ def test_matches_brute_force(spark):
         assert got == dict(enumerate(brute(texts, window)))
 
 
+def test_null_and_shared_ids(spark):
+    texts = made_texts()
+    rows = spark.createDataFrame([((None, 1, 2)[i % 3], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [(r.doc_id or 0, bytes(r.kept), [(s.start, s.end) for s in r.removed])
+           for r in without_repeats(rows.repartition(3), window=40, anchor=20).collect()]
+    assert sorted(got) == sorted((i % 3, *want) for i, want in enumerate(brute(texts, 40)))
+
+
 def test_no_rows(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert without_repeats(empty).collect() == []
