@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from salesgrid.llm.tables import keep, read
+from salesgrid.llm.tables import keep, map_texts, read
 
 UNDETERMINED = "und"
 # Marks a word's start in the vocabulary.
 WORD_START = "▁"
 # What a character costs that is no piece of its own.
 RARE = 1e-7
-# Letter runs beyond this teach nothing about a language's words.
+# Longer letter runs, as in scripts without spaces, are cut to teach.
 LONGEST_TAUGHT = 50
 # Words up to this length are worked out many at a time.
 SHORT = 40
@@ -116,17 +116,17 @@ def learn(labelled: DataFrame, pieces: list[str], texts_per_language: int = 500,
     """Fit piece probabilities to ``labelled(id, text, lang)`` by expectation maximisation.
 
     At most ``texts_per_language`` texts of each language are used, whole ones,
-    drawn by a hash of their id; piece probabilities settle with far fewer. Rows
-    without a language or text are left out. No labelled rows give a model of
+    drawn by a hash of id and text; piece probabilities settle with far fewer. Rows
+    without a language or text are left out, those without an id are not. No labelled rows give a model of
     no language.
     """
     spark = labelled.sparkSession
     # Each language is drawn in shares, so that a frequent one is not ranked in one task.
     shares = min(16, texts_per_language)
-    order = Window.partitionBy("lang", F.pmod(F.xxhash64("id"), F.lit(shares))).orderBy(F.xxhash64("id"), "id")
-    chosen = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("id", "lang")
-              .withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= texts_per_language // shares).select("id").distinct())
+    taught = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("id", "text").alias("key"))
+    order = Window.partitionBy("lang", F.pmod("key", F.lit(shares))).orderBy("key")
+    chosen = (taught.select("lang", "key").withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= texts_per_language // shares).select("key").distinct())
     languages: list[str] = []
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,12 +134,12 @@ def learn(labelled: DataFrame, pieces: list[str], texts_per_language: int = 500,
             counts = defaultdict(int)
             for lang, text in zip(batch["lang"], batch["text"]):
                 for word in words_of(text):
-                    if len(word) <= LONGEST_TAUGHT:
-                        counts[lang, word] += 1
+                    for i in range(0, len(word), LONGEST_TAUGHT):
+                        counts[lang, word[i:i + LONGEST_TAUGHT]] += 1
             yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["lang", "word", "n"])
 
-    # The ids are bounded by languages times texts_per_language.
-    words = keep(labelled.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(chosen), "id", "left_semi")
+    # The keys are bounded by languages times texts_per_language.
+    words = keep(taught.join(F.broadcast(chosen), "key", "left_semi")
                  .select("lang", "text").mapInPandas(count, "lang string, word string, n long")
                  .groupBy("lang", "word").agg(F.sum("n").alias("n")), "training-words")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
@@ -303,7 +303,7 @@ def identify(docs: DataFrame, model: Model, id_column: str = "doc_id", text_colu
         return texts.select(F.col("id").alias(id_column), F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     kind = texts.schema["id"].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return (texts.mapInArrow(_predictor(shared), f"id {kind}, lang_pred string, score double")
+    return (map_texts(texts, _predictor(shared), f"id {kind}, lang_pred string, score double")
             .withColumnRenamed("id", id_column))
 
 
@@ -334,7 +334,7 @@ def in_known_languages(docs: DataFrame, model: Model, text_column: str = "text",
             clear = pa.array([s >= least_score for s in found.column("score").to_pylist()], pa.bool_())
             yield batch.set_column(lang, batch.schema.field(lang), langs).filter(clear)
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)
 
 
 def held_out(id_column: str = "doc_id") -> F.Column:

@@ -13,6 +13,8 @@ of a cell, the cell is taken whole and the others make up for it.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     a value without a target gets weight 0. Returns the cells with ``weight``.
 
     Sweeps end when no value's weight changes by more than ``tolerance`` of
-    itself. Targets that contradict each other never settle and end after
-    ``most_sweeps``, with the last column met.
+    itself, and after ``most_sweeps``. Targets that contradict each other leave
+    the last column met and give a warning.
     """
     wanted = {}
     for column, target in targets.items():
@@ -73,18 +75,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     cells = cells.withColumn("weight", F.lit(1.0))
     names = cells.columns
     for _ in range(most_sweeps):
-        before = cells.withColumn("before", F.col("weight"))
+        before = cells.withColumn("before", F.col("weight")).withColumn("off", F.lit(0.0))
         for column, target in wanted.items():
             factors = (before.groupBy(F.col(column).alias("of")).agg(F.sum(F.col("tokens") * F.col("weight")).alias("now"))
                        .join(target, F.col("of").eqNullSafe(F.col("value")), "left")
                        .select("of", F.when(F.col("now") > 0, F.coalesce("share", F.lit(0.0)) * everything / F.col("now"))
                                .otherwise(0.0).alias("factor")))
             before = (before.join(factors, F.col(column).eqNullSafe(F.col("of")))
-                      .withColumn("weight", F.col("weight") * F.col("factor")).select(*names, "before"))
+                      .withColumn("weight", F.col("weight") * F.col("factor"))
+                      .withColumn("off", F.greatest("off", F.when(F.col("weight") > 0, F.abs(F.col("factor") - 1))))
+                      .select(*names, "before", "off"))
         swept = keep(before, "raked-cells")
         cells = swept.select(*names)
-        if not (swept.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("before", "weight"))).first()[0] or 0) > tolerance:
+        changed, off = swept.agg(F.max(F.abs(F.col("weight") - F.col("before")) / F.greatest("before", "weight")), F.max("off")).first()
+        if not (changed or 0) > tolerance:
             break
+    # In the last sweep each column moved the weights by what the others had left it off its target.
+    if (off or 0) > 0.01:
+        warnings.warn(f"targets contradict each other: shares are still off by {off:.0%}", stacklevel=2)
     return cells
 
 
@@ -115,7 +123,10 @@ def _with_draw(docs: DataFrame, id_column: str, text_column: str, powers: dict[s
     weights = raked.select(*(F.col(c).alias(f"of_{c}") for c in powers), "weight",
                            F.least(F.lit(1.0), F.col("weight") * calibrate(raked, share)).alias("probability"))
     same_cell = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in powers]
-    draw = F.shiftrightunsigned(F.xxhash64(F.col(f"doc.{id_column}"), F.lit(seed)), 11) / float(1 << 53)
+    own_id = F.col("doc")[id_column]
+    # Rows without an id are told apart by their texts.
+    drawn_by = F.when(own_id.isNull(), F.xxhash64(F.col("doc")[text_column], F.lit(seed))).otherwise(F.xxhash64(own_id, F.lit(seed)))
+    draw = F.shiftrightunsigned(drawn_by, 11) / float(1 << 53)
     return rows.join(weights, same_cell).withColumn("sampled", draw < F.col("probability"))
 
 
@@ -129,8 +140,9 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     ``powers`` names the columns to rake, with ``topic`` for the topic that is
     told from the text. Targets default to the present shares raised to these
-    powers. The draw depends on the id and ``seed`` alone, so rows that share an
-    id and a cell stay or go together, and a second run draws the same.
+    powers. The draw depends on the id and ``seed`` alone, or on the text where there
+    is no id, so rows that share these and a cell stay or go together, and a
+    second run draws the same.
 
     Null is a source or language of its own. Null and empty texts count as one
     token. An empty table gives an empty sample.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from salesgrid.llm.tables import keep, read, utf8
+from salesgrid.llm.tables import keep, map_texts, read, utf8
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
@@ -174,7 +174,7 @@ def pack(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     fields = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
-    pieces = keep(texts.mapInArrow(_cut_pieces(tokenizer, capacity), fields), "pieces")
+    pieces = keep(map_texts(texts, _cut_pieces(tokenizer, capacity), fields), "pieces")
 
     # At most one row for each length up to the capacity.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}

@@ -43,6 +43,8 @@ _PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
 # Of the chi-squared distribution with four degrees of freedom: the median, and
 # the distance that one in 200,000 ordinary texts exceeds.
 _MEDIAN, LIMIT = 3.357, 30.0
+# The group of all texts.
+EVERYTHING = ""
 
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
@@ -133,8 +135,8 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     ``distance`` (squared, from the group's centre) and ``kept``.
 
     Groups of fewer than ``least_rows`` texts that pass the fixed limits share
-    one estimate for each value of the first group column; if that has too few
-    as well, ``distance`` is null and the fixed limits decide alone. Null is a
+    one estimate for each value of the first group column. If that has too few
+    as well, they are judged by an estimate over all texts. Null is a
     group value like any other. Null and empty texts have no words and fail.
     Repeated rows each count and each return a row.
     """
@@ -148,10 +150,13 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                               *(f"{rate} AS x{i}" for i, (rate, _) in enumerate(FEATURES.values()))), "text-counts")
     large = keep(counts.where("NOT base_failed").groupBy("exact").count()
                  .where(F.col("count") >= least_rows).select("exact", F.lit(True).alias("large")), "large-groups")
-    rows = counts.join(large, "exact", "left").withColumn("of", F.when(F.col("large"), F.col("exact")).otherwise(F.col("wide")))
-    passed = rows.where("NOT base_failed")
-    enough = passed.groupBy("of").count().where(F.col("count") >= least_rows).select("of")
-    shapes = robust_shapes(keep(passed.join(enough, "of", "left_semi").select("of", *(f"x{i}" for i in range(_SIZE))), "passed"))
+    rows = counts.join(large, "exact", "left").withColumn("group", F.when(F.col("large"), F.col("exact")).otherwise(F.col("wide")))
+    enough = keep(rows.where("NOT base_failed").groupBy("group").count().where(F.col("count") >= least_rows)
+                  .select("group", F.col("group").alias("of")), "groups")
+    rows = rows.join(enough, "group", "left").na.fill(EVERYTHING, ["of"])
+    # Each text counts in its own group and among all.
+    among = F.explode(F.array_distinct(F.array("of", F.lit(EVERYTHING))))
+    shapes = robust_shapes(keep(rows.where("NOT base_failed").select(among.alias("of"), *(f"x{i}" for i in range(_SIZE))), "passed"))
     return (rows.join(shapes, "of", "left")
             .withColumn("distance", F.expr(f"({_DISTANCE}) / greatest(1, median / {_MEDIAN})"))
             .select(F.col("id").alias(id_column), *COUNTS, "base_failed", "distance",

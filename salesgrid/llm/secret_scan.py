@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesgrid.llm.tables import read
+from salesgrid.llm.tables import map_texts, read
 
 KINDS = ["assign", "access", "hex", "random"]
 REDACTED = "<secret>"
@@ -156,7 +156,7 @@ def learn_levels(docs: DataFrame, text_column: str = "text", false_share: float
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["length", "level"])
 
     # At most one row for each class and level.
-    counted = docs.select(text_column).mapInArrow(run, "length long, level long").groupBy("length", "level").count()
+    counted = map_texts(docs.select(text_column), run, "length long, level long").groupBy("length", "level").count()
     return levels_of({(r["length"], r["level"]): r["count"] for r in counted.collect()}, false_share)
 
 
@@ -182,7 +182,7 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(spans, kind)], ["id", "spans"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return (texts.mapInArrow(run, f"id {id_type}, spans array<struct<kind: string, start: long, end: long>>")
+    return (map_texts(texts, run, f"id {id_type}, spans array<struct<kind: string, start: long, end: long>>")
             .withColumnRenamed("id", id_column))
 
 
@@ -211,7 +211,7 @@ def redact(docs: DataFrame, text_column: str = "text", false_share: float = 0.01
             texts = pa.array([_redact(text.as_py(), levels) for text in batch.column(at)], batch.column(at).type)
             yield batch.set_column(at, batch.schema.field(at), texts)
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesgrid.llm.components import component_roots
-from salesgrid.llm.tables import keep, read, utf8
+from salesgrid.llm.tables import keep, map_texts, read, utf8
 
 SEGMENTS = 16
 # One bit in each segment.
@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    prints = keep(texts.mapInArrow(_fingerprints(shingle_words), f"id {kind}, fingerprint long"), "fingerprints")
+    prints = keep(map_texts(texts, _fingerprints(shingle_words), f"id {kind}, fingerprint long"), "fingerprints")
     firsts = keep(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "distinct-fingerprints")
     roots = component_roots(near_fingerprints(firsts.select("fingerprint")))
     grouped = keep(firsts.join(roots, F.col("fingerprint") == F.col("node"), "left")
@@ -123,12 +123,13 @@ def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_col
     Rows are told apart by a key of their own, so different texts all stay if
     they share an id or have none.
     """
-    keyed = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    keyed = keep(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed-documents")
+    text, own_id = F.col("doc")[text_column], F.col("doc")[id_column]
     # Rows without an id come last.
-    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
-    groups = near_duplicates(keyed.select(key.alias("key"), text_column), "key", text_column, shingle_words)
-    first = groups.where("key.row = component.row").select(F.col("key.row").alias("_row"))
-    return keyed.join(first, "_row", "left_semi").drop("_row")
+    key = F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), "row")
+    groups = near_duplicates(keyed.select(key.alias("key"), text.alias("text")), "key", "text", shingle_words)
+    first = groups.where("key.row = component.row").select(F.col("key.row").alias("row"))
+    return keyed.join(first, "row", "left_semi").select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

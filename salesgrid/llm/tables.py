@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from salesgrid.session import scratch_path
 from salesgrid.sources.tables import table_path
 
+# Texts that a Python worker is given at a time. They can be long, and a batch is
+# held several times over on its way.
+TEXTS_PER_BATCH = 1000
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -21,6 +26,23 @@ def read(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(location, name))
 
 
+def map_texts(texts: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for whole texts: lowers the session's batch size to ``TEXTS_PER_BATCH``.
+
+    Workers live on after a task, so each returns the memory it no longer uses.
+    """
+    conf = texts.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH)) <= TEXTS_PER_BATCH:
+        conf.set(_BATCH, str(TEXTS_PER_BATCH))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return texts.mapInArrow(run, schema)
+
+
 @contextmanager
 def _shuffles_end_with_the_job(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_CLEAN_UP, None)

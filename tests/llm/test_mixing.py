@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from salesgrid.llm.mixing import mix, rake
 
 
@@ -38,3 +40,16 @@ def test_mix_draws_by_weight(spark):
         assert abs(n[a] / n[b] / ratio - 1) < 0.1
     assert sorted(kept.collect()) == sorted(mix(docs.repartition(5), powers={"source": 0.5, "lang": 0.5}, share=0.3).collect())
     assert mix(docs.limit(0)).collect() == []
+
+
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"text {i} " * 20, "en", "a") for i in range(2000)]
+    kept = mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), share=0.5).count()
+    assert abs(kept / 2000 - 0.5) < 0.05
+
+
+def test_contradicting_targets_are_told(spark):
+    cells = spark.createDataFrame([("a", "x", 5), ("b", "y", 5)], "source string, lang string, tokens long")
+    target = lambda **shares: spark.createDataFrame(list(shares.items()), "value string, share double")
+    with pytest.warns(UserWarning, match="contradict"):
+        rake(cells, {"source": target(a=0.9, b=0.1), "lang": target(x=0.1, y=0.9)}, most_sweeps=3)

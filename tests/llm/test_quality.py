@@ -34,10 +34,12 @@ def test_outliers_among_ordinary_texts(spark):
     rows += [(i, " ".join(w + "$$$" for w in prose().split()), "en", "a", 0) for i in range(400, 440)]
     rows += [(440, None, "en", "a", 0), (441, "", None, None, 0), (442, prose(5), "en", "a", 0),
              (443, "the same words again " * 40, "en", "a", 0), (444, prose(), "xx", "b", 0), (0, *rows[0][1:])]
+    # Junk in a language of few texts.
+    rows += [(i, prose(), "rare", "b", 0) for i in range(450, 459)] + [(459, "$$ ## " * 3 + " ".join(w + "|||" for w in prose().split()), "rare", "b", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words int")
     got = judge(docs).collect()
     assert len(got) == len(rows)
     kept = {r.doc_id for r in got if r.kept}
-    assert kept == {*range(400), 444}
+    assert kept == {*range(400), 444, *range(450, 459)}
     assert {r.doc_id for r in got if r.base_failed} == {440, 441, 442, 443}
     assert judge(docs.limit(0)).collect() == []
