@@ -22,7 +22,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesgrid.functions.measures import is_valid_number, money_value, to_double, units_value
+from salesgrid.functions.measures import (is_valid_count, is_valid_number, money_value, number_value, to_double,
+                                          units_value)
 from salesgrid.functions.text import strip_spaces
 
 PRODUCT_ATTRS = ["division", "gender", "category"]
@@ -51,7 +52,7 @@ def sales_lines(sales: DataFrame) -> DataFrame:
         "sale_id", "net_sales", "sales_units", "store_id", "date_id", "product_id", "received_at",
         units_value("sales_units").alias("units"),
         money_value("net_sales").alias("net"),
-        is_valid_number("sales_units").alias("units_valid"),
+        is_valid_count("sales_units").alias("units_valid"),
         is_valid_number("net_sales").alias("net_valid"),
     )
 
@@ -62,7 +63,7 @@ def clean_sales_table(sales: DataFrame) -> DataFrame:
     return lines.select(
         "sale_id", "store_id", "product_id", "date_id",
         F.col("units").alias("sales_units"),
-        to_double("net").alias("net_sales"),
+        number_value("net_sales").alias("net_sales"),
         "units_valid", "net_valid", "received_at")
 
 

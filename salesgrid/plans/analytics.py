@@ -17,7 +17,7 @@ from salesgrid.operators.ranking import global_position, top_k
 from salesgrid.operators.star import (PRODUCT_ATTRS, STORE_ATTRS, clean_store, known_keys,
                                       resolved_sums, with_calendar)
 from salesgrid.operators.weeks import day_date
-from salesgrid.plans.common import load_inputs
+from salesgrid.plans.common import Inputs, load_inputs
 from salesgrid.plans.report import series_week_partials
 from salesgrid.plans.sql_blocks import ENRICHED_CTE, LINES_CTE, SPARSE_CTE, weeks_cte, with_ctes
 from salesgrid.sources.tables import read_table
@@ -35,10 +35,15 @@ def _published(df: DataFrame, keys: list[str], with_lines: bool = True) -> DataF
 
 # ------------------------------------------------------------ store and product
 
-def _store_lines(spark: SparkSession, data_dir: str):
-    inp = load_inputs(spark, data_dir)
-    stores = known_keys(inp.store, "store_id", "store_id")
-    return inp, with_calendar(inp.lines, inp.weeks).join(stores, "store_id", "left_semi")
+def _totals_of_known(inp: Inputs, dimension: DataFrame, key: str, keys: list[str]) -> DataFrame:
+    """Line counts and sums by ``keys``, for values of ``key`` that ``dimension`` holds.
+
+    Lines are summed before the unknown keys drop out, so no line is shuffled.
+    """
+    sums = with_calendar(inp.lines, inp.weeks).groupBy(key, *keys).agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("units") < 0, 1)).alias("returns"),
+        F.sum("units").alias("units"), F.sum("net").alias("net"))
+    return sums.join(known_keys(dimension, key, key), key, "left_semi")
 
 
 def store_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +52,8 @@ def store_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     A line counts once however often its store id repeats in the store
     table (a semi join against the distinct store ids).
     """
-    _, lines = _store_lines(spark, data_dir)
-    out = lines.groupBy("store_id", "year", "week").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("units") < 0, 1)).alias("returns"),
-        F.sum("units").alias("units"), F.sum("net").alias("net"))
+    inp = load_inputs(spark, data_dir)
+    out = _totals_of_known(inp, inp.store, "store_id", ["year", "week"])
     return out.select("store_id", "year", "week", "lines", "returns",
                       F.col("units").cast("bigint").alias("sales_units"),
                       to_double("net").alias("net_sales"))
@@ -69,10 +71,8 @@ GROUP BY ALL"""
 
 def store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and net sales per store and day, where it sold."""
-    _, lines = _store_lines(spark, data_dir)
-    out = lines.groupBy("store_id", "date_key", "year", "week").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"),
-        F.sum("net").alias("net"))
+    inp = load_inputs(spark, data_dir)
+    out = _totals_of_known(inp, inp.store, "store_id", ["date_key", "year", "week"])
     return _published(out, ["store_id", F.col("date_key").cast("bigint").alias("date_key"),
                             "year", "week"])
 
@@ -87,11 +87,7 @@ GROUP BY ALL"""
 def product_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and net sales per product id and week, where it sold."""
     inp = load_inputs(spark, data_dir)
-    products = known_keys(inp.product, "product_id", "product_id")
-    lines = with_calendar(inp.lines, inp.weeks).join(products, "product_id", "left_semi")
-    out = lines.groupBy("product_id", "year", "week").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"),
-        F.sum("net").alias("net"))
+    out = _totals_of_known(inp, inp.product, "product_id", ["year", "week"])
     return _published(out, ["product_id", "year", "week"])
 
 

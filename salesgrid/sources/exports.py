@@ -5,8 +5,7 @@ received_at)``. The first line of a file is its header and names the six
 fields in the file's own order; records bind fields by those names. All of
 it is Spark column expressions: the header of each file is found with one
 grouped ``min_by`` (one small row per file, joined back to the lines),
-fields are split on commas outside double quotes with a regular expression,
-and the six values are picked by the header's positions. No line ever
+fields are split on commas outside double quotes in one pass, and the six values are picked by the header's positions. No line ever
 leaves the JVM, and each file's lines are processed wherever they sit.
 """
 
@@ -15,16 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesgrid.functions.measures import is_valid_number, money_value, to_double, units_value
+from salesgrid.functions.measures import is_valid_count, is_valid_number, money_value, number_value, units_value
 
 # Header names of the six fields and the record columns they fill.
 EXPORT_FIELDS = {"saleId": "sale_id", "netSales": "net_sales", "salesUnits": "sales_units",
                  "storeId": "store_id", "dateId": "date_id", "productId": "product_id"}
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 RECORD_COLUMNS = ["file_name", "line_no", "sale_id", "net_sales", "sales_units", "store_id",
                   "date_id", "product_id", "measure_units", "measure_net", "received_at"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason", "field_count"]
@@ -37,8 +32,14 @@ def without_cr(line: Column | str) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Fields of a CSV line (commas inside double quotes do not split)."""
-    return F.split(text, FIELD_SEPARATOR, -1)
+    """Fields of a CSV line (commas inside double quotes do not split).
+
+    The line is cut at its quotes, so that every other part lies outside of
+    them. Commas there become line feeds, which a line cannot hold, and then part
+    the fields.
+    """
+    outside = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", "\n")).otherwise(part))
+    return F.when(F.contains(text, F.lit('"')), F.split(F.array_join(outside, '"'), "\n", -1)).otherwise(F.split(text, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -103,7 +104,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "sale_id", "net_sales", "sales_units", "store_id",
         F.col("date_id").try_cast("bigint").alias("date_id"), "product_id",
         units_value("sales_units").alias("measure_units"),
-        to_double(money_value("net_sales")).alias("measure_net"),
+        number_value("net_sales").alias("measure_net"),
         "received_at")
 
 
@@ -119,5 +120,5 @@ def export_sales_lines(records: DataFrame) -> DataFrame:
         "sale_id", "net_sales", "sales_units", "store_id", "date_id", "product_id", "received_at",
         F.col("measure_units").alias("units"),
         money_value("net_sales").alias("net"),
-        is_valid_number("sales_units").alias("units_valid"),
+        is_valid_count("sales_units").alias("units_valid"),
         is_valid_number("net_sales").alias("net_valid"))

@@ -37,6 +37,11 @@ PRODUCT_MASTER = T.StructType([
     T.StructField("category", T.StringType()),
 ])
 
+PRODUCT_HISTORY = T.StructType(PRODUCT_MASTER.fields + [
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+])
+
 STORE_MASTER = T.StructType([
     T.StructField("store_id", T.StringType()),
     T.StructField("channel", T.StringType()),
@@ -54,6 +59,7 @@ SCHEMAS = {
     "pos_sales": POS_SALES,
     "sales_export_lines": SALES_EXPORT_LINES,
     "product_master": PRODUCT_MASTER,
+    "product_history": PRODUCT_HISTORY,
     "store_master": STORE_MASTER,
     "calendar_days": CALENDAR_DAYS,
 }

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["pos_sales", "sales_export_lines", "product_master", "store_master", "calendar_days"]
+TABLES = ["pos_sales", "sales_export_lines", "product_master", "store_master", "calendar_days",
+          "product_history"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -13,6 +13,7 @@ import pytest
 
 from salesgrid.plans import exports as e
 from salesgrid.plans.report import WEEKLY_SALES_REPORT_SQL
+from salesgrid.sources.exports import export_sales_lines, malformed_export_lines, parse_export_lines
 from tests.compare import assert_same
 
 NAMES = {"saleId": "sale_id", "netSales": "net_sales", "salesUnits": "sales_units",
@@ -115,3 +116,21 @@ def test_report_with_exports_adds_export_records(spark, small_dir):
     assert both.count() == only.count()
     tot = both.agg({"sales_units": "sum"}).first()[0] - only.agg({"sales_units": "sum"}).first()[0]
     assert tot != 0
+
+
+def test_bad_lines_never_stop_a_job(spark):
+    """A line of very many quotes and numbers that fit no type are flagged or set aside."""
+    header = "saleId,netSales,salesUnits,storeId,dateId,productId"
+    lines = [header, "1,5.00,1,7,3,9", '2,' + '"a,b"' * 20_000 + ',1,7,3,9', '"' * 40_000, "3,1.00,12345678901234567890,7,3,9",
+             '4,"1,234.50","say ""hi"", ok",7,3,9', "5,0.00000049,1,7,3,9", f"6,{'9' * 40},1,7,3,9"]
+    table = spark.createDataFrame([("f", i, line, None) for i, line in enumerate(lines)],
+                                  "file_name string, line_no long, line string, received_at timestamp")
+    got = {r.sale_id: r for r in parse_export_lines(table).collect()}
+    assert set(got) == set("123456") and [r.line_no for r in malformed_export_lines(table).collect()] == [3]
+    assert (got["3"].measure_units, got["3"].measure_net) == (0, 1.0)
+    assert (got["4"].net_sales, got["4"].sales_units) == ("1,234.50", 'say "hi", ok')
+    assert got["5"].measure_net == 4.9e-7 and got["6"].measure_net == 1e40
+    sales = export_sales_lines(parse_export_lines(table))
+    flags = {r.sale_id: (r.units_valid, r.net_valid) for r in sales.collect()}
+    assert flags["3"] == (False, True) and flags["6"] == (True, True)
+    assert sales.agg({"units": "sum", "net": "sum"}).count() == 1
