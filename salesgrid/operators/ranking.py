@@ -29,6 +29,30 @@ def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column], k: int
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
 
 
+def running_total(df: DataFrame, group: str, order_by: list[Column], value: str) -> DataFrame:
+    """``df`` with each row's ``rank`` in its group and ``running``, the exact sum of ``value`` up to it.
+
+    A group may hold any share of the rows: rows are dealt by ranges of the order,
+    summed within each range, and what lies in earlier ranges of the group is added
+    (one small row per group and range). The order must be total. The dealt rows
+    are checkpointed to the session's shared folder, so that ranges stay fixed.
+    ``group`` has no nulls.
+    """
+    shared_dir(df.sparkSession)
+    dealt = (df.repartitionByRange(F.col(group), *order_by).withColumn("_range", F.spark_partition_id())
+             .checkpoint(eager=True))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (dealt.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+              .select(group, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+                      F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before")))
+    within = Window.partitionBy(group, "_range").orderBy(*order_by)
+    up_to = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (dealt.join(before, [group, "_range"])
+            .withColumn("rank", F.col("_rows_before") + F.row_number().over(within))
+            .withColumn("running", F.col("_sum_before") + F.sum(value).over(up_to))
+            .drop("_range", "_rows_before", "_sum_before"))
+
+
 def global_position(df: DataFrame, order_by: list[Column], name: str = "position") -> DataFrame:
     """``df`` with ``name`` numbering rows from 1 in ``order_by`` order.
 

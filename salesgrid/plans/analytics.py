@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.functions.measures import MONEY, to_double
 from salesgrid.operators.grid import fill_zeros, store_segments, year_weeks
-from salesgrid.operators.ranking import global_position, top_k
+from salesgrid.operators.ranking import global_position, running_total, top_k
 from salesgrid.operators.star import (PRODUCT_ATTRS, STORE_ATTRS, clean_store, known_keys,
                                       resolved_sums, with_calendar)
 from salesgrid.operators.weeks import day_date
@@ -124,6 +124,46 @@ SELECT * FROM (
   FROM sparse) WHERE rank <= 10"""
 
 
+# Limits of the classes A and B, as parts of a hundred of a year's net sales.
+CLASS_LIMITS = {"A": 80, "B": 95}
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's products by net sales, with their cumulative share and class A, B or C.
+
+    A product belongs to the class in which its better ones end, so the one that
+    crosses a limit still has the better class. Products that sold nothing on
+    balance are C and have no share. Limits are compared as exact decimals.
+    """
+    inp = load_inputs(spark, data_dir)
+    sums = _totals_of_known(inp, inp.product, "product_id", ["year"])
+    ranked = running_total(sums.select("year", "product_id", "net"), "year", [F.col("net").desc(), F.col("product_id")], "net")
+    base = ranked.where("net > 0").groupBy("year").agg(F.sum("net").alias("base"))
+    held = (F.col("running") - F.col("net")) * 100
+    abc = F.when(~(F.col("net") > 0), "C")
+    for name, limit in CLASS_LIMITS.items():
+        abc = abc.when(held < F.col("base") * limit, name)
+    return ranked.join(F.broadcast(base), "year", "left").select(  # a row a year
+        "year", "product_id", F.col("rank").cast("bigint").alias("rank"), to_double("net").alias("net_sales"),
+        F.when(F.col("net") > 0, to_double("running") / to_double("base")).alias("cumulative_share"),
+        abc.otherwise("C").alias("abc_class"))
+
+
+PRODUCT_ABC_CLASSES_SQL = _CAL_LINES + """,
+sums AS (SELECT year, product_id, sum(net) AS net FROM cal_lines
+         WHERE product_id IN (SELECT product_id FROM product_master) GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY net DESC, product_id) AS rank,
+         sum(net) OVER (PARTITION BY year ORDER BY net DESC, product_id ROWS UNBOUNDED PRECEDING) AS running,
+         sum(net) FILTER (WHERE net > 0) OVER (PARTITION BY year) AS base
+  FROM sums)
+SELECT year, product_id, rank, CAST(net AS DOUBLE) AS net_sales,
+       CASE WHEN net > 0 THEN CAST(running AS DOUBLE) / CAST(base AS DOUBLE) END AS cumulative_share,
+       CASE WHEN net <= 0 THEN 'C' WHEN (running - net) * 100 < base * 80 THEN 'A'
+            WHEN (running - net) * 100 < base * 95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked"""
+
+
 def top_stores_per_year(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` stores with the highest resolved net sales in each year."""
     inp = load_inputs(spark, data_dir)
