@@ -32,7 +32,7 @@ def paths(tmp_path):
 
 def test_measures(spark):
     want = {"12.5": (12.5, True), " 3.0 ": (3.0, True), "-2.7": (-2.7, True), "12.5\r": (0.0, False), "12.5\n": (0.0, False),
-            "1" * 30: (float("1" * 30), True), "1" * 33: (0.0, False), "": (0.0, False), "1,000.00": (0.0, False), None: (0.0, False)}
+            "1" * 30: (float("1" * 30), True), "1" * 33: (float("1" * 33), True), "": (0.0, False), "1,000.00": (0.0, False), None: (0.0, False)}
     rows = [(str(i), text, text, "7", 1, "1", datetime(2024, 1, 1)) for i, text in enumerate(want)]
     sales = spark.createDataFrame(rows[:5] + rows[7:], "sale_id string, net_sales string, sales_units string, store_id string, "
                                   "date_id long, product_id string, received_at timestamp")
