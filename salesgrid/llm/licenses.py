@@ -5,7 +5,9 @@ paragraph, or that it is none. It is trained on the wording of public licences,
 and on ordinary paragraphs of the corpus for the unknown class, whose weight is
 then set so that hardly any ordinary line of the whole corpus gets a family. A
 prediction counts only if the paragraph also holds most of one of the family's
-templates.
+templates. It must also have the template's key words in one piece: licences are
+often named alike, and one that allows less must not pass for another. Without
+them, the notice is reported as unknown.
 
 A paragraph is a line, or neighbouring lines that hold a template together.
 The model is small enough to be written into the query as constants. Most lines
@@ -40,7 +42,14 @@ NAMES = {
     "CC-BY": ["CC BY 4.0", "the Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA": ["CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC": ["CC BY-NC 4.0", "the Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND": ["CC BY-ND 4.0", "the Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA": ["CC BY-NC-SA 4.0", "the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND": ["CC BY-NC-ND 4.0", "the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "CC0": ["CC0 1.0", "the Creative Commons CC0 1.0 Universal Public Domain Dedication"],
+    "EPL": ["the Eclipse Public License, Version 2.0", "the Eclipse Public License, Version 1.0", "EPL 2.0"],
+    "ISC": ["the ISC License"],
+    "BSL": ["the Boost Software License, Version 1.0"],
+    "Unlicense": ["the Unlicense"],
 }
 # How a text says that a licence applies.
 FORMS = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "Distributed under {}.",
@@ -60,7 +69,13 @@ NOTICES = {
             "the following conditions are met"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC0": ["To the extent possible under law, the author has waived all copyright and related rights to this work"],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
+# A notice without a licence's name is known by so many first words.
+FIRST_WORDS = 8
 # Ordinary sentences with words that licences use.
 ORDINARY = [
     "He lost his driving license and had to take the bus to work.", "The restaurant applied for a license to sell wine.",
@@ -107,14 +122,24 @@ def _grams(words: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.isNotNull())))
 
 
+def _key_words(family: str, template: str) -> str:
+    """The words that a notice must have in one piece: the licence's name without its version, or the first words."""
+    plain = lambda text: " ".join(re.findall("[a-z0-9]+", text.lower()))
+    names = [plain(re.split("(?:^| )(?:the|a) ", name)[-1].lower().split(", version")[0]) for name in NAMES[family]]
+    words = plain(template)
+    named = [name for name in names if f" {name} " in f" {words} "]
+    return max(named, key=len, default=" ".join(words.split()[:FIRST_WORDS]))
+
+
 def _wording(of: dict[str, list[str]]) -> tuple[Column, int]:
-    """Templates as ``family``, ``grams`` and ``length`` in words, and the greatest length."""
+    """Templates as ``family``, ``grams``, ``key`` words and ``length`` in words, and the greatest length."""
     rows = []
     for family, texts in of.items():
-        for words in (re.findall("[a-z0-9]+", text.lower()) for text in texts):
+        for text in texts:
+            words = re.findall("[a-z0-9]+", text.lower())
             grams = dict.fromkeys([*words, *map(" ".join, zip(words, words[1:]))])
-            rows.append({"family": family, "grams": list(grams), "length": len(words)})
-    return (_constant(rows, "array<struct<family: string, grams: array<string>, length: int>>"),
+            rows.append({"family": family, "grams": list(grams), "key": f" {_key_words(family, text)} ", "length": len(words)})
+    return (_constant(rows, "array<struct<family: string, grams: array<string>, key: string, length: int>>"),
             max(row["length"] for row in rows))
 
 
@@ -193,7 +218,7 @@ def learn(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     def lines(of: DataFrame, held_out: int) -> DataFrame:
         return (paragraphs(of, id_column, text_column)
-                .where("NOT lower(line) RLIKE 'licen[cs]e|copyright' AND length(line) < 2000")
+                .where("NOT lower(line) RLIKE 'licen[cs]e|copyright'")
                 .where(F.pmod(F.xxhash64("line"), F.lit(2)) == 1 - held_out)
                 .select("line", _once(words_of(F.col("line")), "words")))
 
@@ -249,11 +274,12 @@ def _line_groups(docs: DataFrame, model: Model, id_column: str, text_column: str
 
 
 def _apart(found: Column) -> Column:
-    """The best of the notices that share lines, if of one family or one within the other."""
+    """The best of the notices that share lines, if of one family, or of an unknown one, or one within the other."""
     last = lambda n: n["paragraph"] + n["size"]
     within = lambda a, b: (a["paragraph"] >= b["paragraph"]) & (last(a) <= last(b))
     same = lambda a, b: (a["paragraph"] < last(b)) & (b["paragraph"] < last(a)) & (
-        (a["family"] == b["family"]) | within(a, b) | within(b, a))
+        (a["family"] == b["family"]) | a["family"].eqNullSafe(UNKNOWN) | b["family"].eqNullSafe(UNKNOWN)
+        | within(a, b) | within(b, a))
     return F.aggregate(F.array_sort(found), F.filter(found, lambda n: F.lit(False)),
                        lambda kept, n: F.when(F.exists(kept, lambda k: same(k, n)), kept).otherwise(F.concat(kept, F.array(n))))
 
@@ -265,6 +291,8 @@ def find_licenses(docs: DataFrame, model: Model, id_column: str = "doc_id", text
     Returns a row for each: the id column, ``paragraph`` (lines before it),
     ``family``, ``probability``, ``overlap`` (the share of a template's words and
     word pairs that the paragraph has, of the best one) and ``notice``, its text.
+    The family is ``unknown`` for notices much like those of a family whose key
+    words they lack, as other licences' are.
 
     A notice has as many lines as it takes to hold its template. Notices of one
     family that share a line count as one. Null and empty texts have no notice.
@@ -277,7 +305,7 @@ def find_licenses(docs: DataFrame, model: Model, id_column: str = "doc_id", text
     fit = F.array_max(F.transform(
         F.filter("wording", lambda t: (t["family"] == F.col("family")) & (t["length"] >= F.col("between"))
                  & (shared(t) >= least_overlap * F.size(t["grams"]))),
-        lambda t: F.struct(((shared(t) - F.col("size") + 1) / F.size(t["grams"])).alias("rank"),
+        lambda t: F.struct(F.contains(F.col("plain"), t["key"]).alias("named"), ((shared(t) - F.col("size") + 1) / F.size(t["grams"])).alias("rank"),
                            (shared(t) / F.size(t["grams"])).alias("overlap"))))
     columns = ["id", "row", "paragraph", "size", "notice"]
     found = (_line_groups(docs, model, id_column, text_column, longest).withColumn("wording", wording)
@@ -294,8 +322,10 @@ def find_licenses(docs: DataFrame, model: Model, id_column: str = "doc_id", text
                                                 F.array_position("scores", F.col("top")).cast("int")))
              .withColumn("probability", 1 / F.aggregate("scores", F.lit(0.0), lambda n, s: n + F.exp(s - F.col("top"))))
              .withColumn("grams", _grams(F.col("words")))
-             .select(*columns, "family", "probability", _once(fit, "fit")).where("fit IS NOT NULL"))
-    notice = F.struct((-F.col("fit.rank")).alias("rank"), "size", "paragraph", "family", "probability", "fit.overlap", "notice")
+             .withColumn("plain", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")))
+             .select(*columns, "family", "probability", _once(fit, "fit")).where("fit IS NOT NULL")
+             .withColumn("family", F.when(F.col("fit.named"), F.col("family")).otherwise(UNKNOWN)))
+    notice = F.struct((~F.col("fit.named")).alias("unnamed"), (-F.col("fit.rank")).alias("rank"), "size", "paragraph", "family", "probability", "fit.overlap", "notice")
     return (found.groupBy("row").agg(F.first("id").alias("id"), F.collect_list(notice).alias("found"))
             .select("id", F.explode(_apart(F.col("found"))).alias("n"))
             .select(F.col("id").alias(id_column), "n.paragraph", "n.family", "n.probability", "n.overlap", "n.notice"))

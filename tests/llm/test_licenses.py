@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from salesgrid.llm import licenses
 from salesgrid.llm.licenses import document_licenses, find_licenses, learn
 
 NOTICES = {
@@ -77,6 +80,33 @@ def test_notices_in_training_texts(spark):
     assert {r.doc_id for r in find_licenses(docs, learn(docs)).collect()} == set(range(40))
 
 
+ALIKE = {
+    "Licensed under CC BY-ND 4.0.": "CC-BY-ND",
+    "This work is licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA",
+    "This work is licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "CC-BY-NC-ND",
+    "Distributed under the Eclipse Public License, Version 2.0.": "EPL",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+    "Distributed under the GNU Affero General Public License, version 3.": "AGPL",
+    "Released under CC BY 4.0.": "CC-BY",
+}
+
+
+@pytest.mark.parametrize("held_out", [(), ("CC-BY-ND", "CC-BY-NC-SA", "CC-BY-NC-ND", "EPL", "ISC", "AGPL")])
+def test_other_licences_never_pass_for_a_known_one(spark, monkeypatch, held_out):
+    """Licences named alike are told apart, and those of families never taught are unknown or not found."""
+    for family in held_out:
+        monkeypatch.delitem(licenses.NAMES, family)
+        monkeypatch.delitem(licenses.NOTICES, family, raising=False)
+    prose = ["The river runs by the old house.", "A green hill rises behind it. " * 200, "She walks there in the evening."]
+    rows = [(family, f"{prose[0]}\n\n{notice}\n\n{prose[2]}") for notice, family in ALIKE.items()]
+    docs = spark.createDataFrame(rows + [("none", "\n".join(prose))] * 60, "doc_id string, text string")
+    got = [(r.doc_id, r.family) for r in find_licenses(docs, learn(docs)).collect()]
+    known = {family: family for family in ALIKE.values() if family not in held_out}
+    assert len(got) == len(set(got)) and {d: f for d, f in got if f != "unknown"} == known
+    assert ("EPL", "unknown") in got if held_out else len(got) == len(known)
+
+
 def test_all_documents(spark, small_dir):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     named = {(i, n) for i, text in texts.items() for n, line in enumerate(text.split("\n")) if "license" in line.lower()}
