@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesgrid.sources.csv_records import read_csv
+
 POS_SALES = T.StructType([
     T.StructField("sale_id", T.StringType()),
     T.StructField("net_sales", T.StringType()),
@@ -130,21 +132,22 @@ CSV_COLUMNS = {
 # Quotes are doubled inside quoted fields, which may hold line breaks. An empty
 # field is null; a quoted empty one is read as this mark, to tell it from null.
 _EMPTY = "\x00"
-CSV_OPTIONS = {"header": "true", "emptyValue": _EMPTY, "multiLine": "true", "escape": '"', "encoding": "UTF-8",
+CSV_OPTIONS = {"emptyValue": _EMPTY, "escape": '"', "encoding": "UTF-8",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "maxCharsPerColumn": "-1"}
 
 
-def load_star_csv(spark: SparkSession, paths: dict[str, str]) -> Star:
+def load_star_csv(spark: SparkSession, paths: dict[str, str], delimiter: str = ",") -> Star:
     """Load the star from CSV files, finding columns by their header names.
 
-    ``paths`` names the file or folder of each table. Other columns are ignored,
+    ``paths`` names the file or folder of each table; many tasks read a large file,
+    also where quoted fields hold line breaks. Other columns are ignored,
     and a missing file or column fails by name. ``received_at`` is null if the
     sales file lacks it.
     """
     frames = {}
     for role, name in STAR_TABLES.items():
         try:
-            df = spark.read.options(**CSV_OPTIONS).csv(paths[name])
+            df = read_csv(spark, paths[name], CSV_OPTIONS | {"sep": delimiter})
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err):
                 raise MissingTableError(f"input table {name!r} is missing: {paths[name]}") from None
