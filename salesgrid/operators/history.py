@@ -68,13 +68,16 @@ def history_faults(history: DataFrame) -> DataFrame:
                     F.col("day").alias("first_day"), F.col("until").alias("last_day")))
 
 
-def with_attributes_of_day(rows: DataFrame, runs: DataFrame, day: Column) -> DataFrame:
+def with_attributes_of_day(rows: DataFrame, runs: DataFrame, day: Column, shares: int = 16) -> DataFrame:
     """``rows`` with their product's attributes as of ``day``, from a :func:`timeline`.
 
-    Rows without a run are left out. Join sums by product and day rather than
-    lines; a product's rows are split over tasks if they are many.
+    Rows without a run are left out. Each product's rows are dealt into ``shares``
+    that each meet a copy of its runs, so a product that sells most is not joined
+    in one task. Join sums by product and day rather than lines.
     """
-    runs = runs.withColumnRenamed("product_id", "_product")
-    found = ((F.col("product_id") == F.col("_product")) & (day >= F.col("valid_from"))
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), F.lit(shares)).cast("int"))
+    copies = runs.withColumnRenamed("product_id", "_product").withColumn(
+        "_of", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    found = ((F.col("product_id") == F.col("_product")) & (F.col("_share") == F.col("_of")) & (day >= F.col("valid_from"))
              & (F.col("valid_to").isNull() | (day <= F.col("valid_to"))))
-    return rows.join(runs, found).drop("_product", "valid_from", "valid_to")
+    return dealt.join(copies, found).drop("_share", "_of", "_product", "valid_from", "valid_to")
