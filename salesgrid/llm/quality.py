@@ -45,6 +45,8 @@ _PAIRS = [(i, j) for i in range(_SIZE) for j in range(i, _SIZE)]
 _MEDIAN, LIMIT = 3.357, 30.0
 # The group of all texts.
 EVERYTHING = ""
+# Groups of which a row of about 200 bytes each may be sent to every task.
+BROADCAST_GROUPS = 50_000
 
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
@@ -99,6 +101,17 @@ _SHAPE = ", ".join(["of string", *(f"m{i} double" for i in range(_SIZE)), *(f"v{
 _DISTANCE = " + ".join(f"{1 if i == j else 2} * (x{i} - m{i}) * (x{j} - m{j}) * v{i}{j}" for i, j in _PAIRS)
 
 
+def _per_group(table: DataFrame, name: str) -> DataFrame:
+    """Keep a table of one row per group, to be joined to the texts.
+
+    It is sent to every task if its rows, which are counted, are few enough; texts
+    then stay where they are, and a group of any size is spread over all tasks.
+    A larger table is left to the planner, which splits groups that are too large.
+    """
+    kept = keep(table, name)
+    return F.broadcast(kept) if kept.count() <= BROADCAST_GROUPS else kept
+
+
 def robust_shapes(rows: DataFrame, closest: float = 0.75, steps: int = 6) -> DataFrame:
     """Minimum-covariance estimates for each group of ``rows(of, x0, x1, ...)``.
 
@@ -108,21 +121,21 @@ def robust_shapes(rows: DataFrame, closest: float = 0.75, steps: int = 6) -> Dat
     quartiles = rows.groupBy("of").agg(
         *(F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(_SIZE)))
     # The range between the quartiles is 1.349 standard deviations of a normal distribution.
-    shapes = keep(quartiles.selectExpr(
+    shapes = _per_group(quartiles.selectExpr(
         "of", *(f"q{i}[1] AS m{i}" for i in range(_SIZE)),
         *(f"1 / (pow((q{i}[2] - q{i}[0]) / 1.349, 2) + {spread ** 2}D) AS v{i}{i}"
           for i, (_, spread) in enumerate(FEATURES.values())),
         *(f"0D AS v{i}{j}" for i, j in _PAIRS if i != j)), "shapes")
     for _ in range(steps):
         measured = rows.join(shapes, "of").selectExpr("of", *(f"x{i}" for i in range(_SIZE)), f"{_DISTANCE} AS distance")
-        limits = keep(measured.groupBy("of").agg(F.percentile_approx("distance", closest).alias("limit")), "limits")
+        limits = _per_group(measured.groupBy("of").agg(F.percentile_approx("distance", closest).alias("limit")), "limits")
         sums = measured.join(limits, "of").where("distance <= limit").groupBy("of").agg(
             F.count("*").alias("n"), *(F.sum(f"x{i}").alias(f"s{i}") for i in range(_SIZE)),
             *(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i, j in _PAIRS))
-        shapes = keep(sums.mapInPandas(_shapes, _SHAPE), "shapes")
+        shapes = _per_group(sums.mapInPandas(_shapes, _SHAPE), "shapes")
     medians = (rows.join(shapes, "of").selectExpr("of", f"{_DISTANCE} AS distance")
                .groupBy("of").agg(F.percentile_approx("distance", 0.5).alias("median")))
-    return keep(shapes.join(medians, "of"), "shapes")
+    return _per_group(shapes.join(medians, "of"), "shapes")
 
 
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -148,10 +161,10 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   .selectExpr("id", "exact", "wide", *COUNTS,
                               "n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed",
                               *(f"{rate} AS x{i}" for i, (rate, _) in enumerate(FEATURES.values()))), "text-counts")
-    large = keep(counts.where("NOT base_failed").groupBy("exact").count()
+    large = _per_group(counts.where("NOT base_failed").groupBy("exact").count()
                  .where(F.col("count") >= least_rows).select("exact", F.lit(True).alias("large")), "large-groups")
     rows = counts.join(large, "exact", "left").withColumn("group", F.when(F.col("large"), F.col("exact")).otherwise(F.col("wide")))
-    enough = keep(rows.where("NOT base_failed").groupBy("group").count().where(F.col("count") >= least_rows)
+    enough = _per_group(rows.where("NOT base_failed").groupBy("group").count().where(F.col("count") >= least_rows)
                   .select("group", F.col("group").alias("of")), "groups")
     rows = rows.join(enough, "group", "left").na.fill(EVERYTHING, ["of"])
     # Each text counts in its own group and among all.
