@@ -5,7 +5,8 @@ complete. The current release is the one named by the log's last entry, so reade
 go from one to the next in a single step and never see a half-written one. A run
 that stops while writing leaves no entry; the next run takes the same number and
 replaces what was left. Choosing an earlier release again adds an entry for it
-and computes nothing. One run at a time may publish.
+and computes nothing. Releases stay, so their files are compressed. One run at a time
+may publish.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def publish_release(spark: SparkSession, report: DataFrame, path: str, as_of: dt
     if same:
         return same
     entry, release = (1 + (n or 0) for n in log.agg(F.max("entry"), F.max("release")).first())
-    written = write_report_by_country(report, f"{path}/release={release}")
+    written = write_report_by_country(report, f"{path}/release={release}", compression="gzip")
     _enter(spark, path, entry, release, as_of, *written)
     return release
 
