@@ -84,4 +84,4 @@ def read_ingested(spark: SparkSession, target: str, table: str = "records") -> D
     """Committed rows of ``records`` or ``quarantine`` under an ingest target."""
     runs = committed_files(spark, f"{target}/ledger").select("run_id").distinct()
     rows = spark.read.parquet(f"{target}/{table}")
-    return rows.join(F.broadcast(runs), "run_id", "left_semi").drop("run_id")
+    return rows.join(runs, "run_id", "left_semi").drop("run_id")

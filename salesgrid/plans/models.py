@@ -102,12 +102,12 @@ def store_features(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = inp.store.groupBy("store_id").agg(
         F.upper(F.btrim(F.first("channel", ignorenulls=True))).alias("channel"))
     feats = stores.join(total, "store_id").join(pivot, "store_id", "left").join(weeks, "store_id")
-    share = {d: F.when(F.col("_net") != 0, to_double(F.coalesce(F.col(d), F.lit(0))) /
+    share = {d: F.when(F.col("_net") != 0, to_double(F.coalesce(F.col(f"`{d}`"), F.lit(0))) /
                        to_double("_net")).otherwise(0.0) for d in divisions}
     return feats.select(
         "store_id", "channel",
-        *[share[d].alias(f"{d.lower()}_share") for d in divisions],
-        *[(F.col("channel") == c).cast("double").alias(f"is_{c.lower()}") for c in channels],
+        *[share[d].alias(f"{d.lower()}_share".replace(".", "_")) for d in divisions],
+        *[(F.col("channel") == c).cast("double").alias(f"is_{c.lower()}".replace(".", "_")) for c in channels],
         (to_double("_net") / F.col("weeks_sold")).alias("weekly_net_sales"))
 
 
