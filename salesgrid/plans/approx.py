@@ -26,17 +26,18 @@ SAMPLE_SEED = 17
 def approx_distinct_products_per_series_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products per series-week, next to the exact line count.
 
-    Lines are summarised per store first into a HyperLogLog sketch of their
-    product ids, so the store join sees one sketch per store and week; the
-    sketches are then unioned per series-week. The estimate is capped by
-    the exact line count.
+    Lines are counted per store, product and week first, so the dimensions are
+    joined to counts. Each store's products go into a HyperLogLog sketch, and the
+    sketches are unioned per series-week. The estimate is capped by the exact
+    line count.
     """
     inp = load_inputs(spark, data_dir)
     staged = (with_calendar(inp.lines, inp.weeks, ["year", "week"])
+              .groupBy("store_id", "product_id", "year", "week").agg(F.count(F.lit(1)).alias("lines"))
               .join(clean_product(inp.product), "product_id"))
     keys = [c for c in SERIES_WEEK if c not in STORE_ATTRS]
     per_store = staged.groupBy("store_id", *keys).agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.hll_sketch_agg("product_id", HLL_LG_K).alias("sketch"))
     joined = per_store.join(clean_store(inp.store), "store_id")
     per_series = joined.groupBy(*SERIES_WEEK).agg(
@@ -100,12 +101,12 @@ def sampled_country_weekly_estimate(spark: SparkSession, data_dir: str,
                                     fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
     """Weekly net sales and lines per country estimated from a seeded sample of lines.
 
-    Each line is kept with probability ``fraction`` by a hash of its sale id and
-    the seed, so a rerun draws the same however files are split. It is drawn before any join, so the joins and aggregation see only the sample; the sums are
-    scaled by ``1 / fraction``.
+    Each delivered line is kept on its own, also a copy of one sent before. A rerun
+    over the same files draws the same. Lines are drawn before any join, so joins and
+    sums see only the sample; the sums are scaled by ``1 / fraction``.
     """
     inp = load_inputs(spark, data_dir)
-    sample = inp.lines.where(F.pmod(F.xxhash64("sale_id", F.lit(seed)), F.lit(1 << 40)) < int(fraction * (1 << 40)))
+    sample = inp.lines.where(F.rand(seed) < fraction)
     sums = resolved_sums(sample, inp.weeks, inp.product, inp.store, ["country", "year", "week"])
     return sums.select("country", "year", "week",
                        (F.col("lines") / F.lit(fraction)).alias("est_lines"),
