@@ -28,6 +28,8 @@ RECORD_END = BREAK * 2
 CHUNK_BYTES = 1 << 16
 SEGMENT_BYTES = 1 << 20
 _ID = "urn:page:"
+# States that a revisit's payload has the digest of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def sha1_base32(data: Column) -> Column:
@@ -50,6 +52,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     Of pages with equal payloads, that with the largest id is a response and
     the others are revisits that refer to it. Null texts are empty payloads.
     Repeated rows of a response are responses too. Other columns are not read.
+    Records are dated with the time of writing.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"),
                         F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("payload"))
@@ -76,8 +79,9 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
         "WARC-Type": "if(place > 0, 'continuation', if(whole, 'response', 'revisit'))",
         "WARC-Record-ID": f"if(place > 0, concat('<{_ID}', id, ':', digest, ':', place + 1, '>'), {record_id('id')})",
         "WARC-Target-URI": r"regexp_replace(url, '[\r\n]', '')",
-        "WARC-Date": "'1970-01-01T00:00:00Z'",
+        "WARC-Date": "date_format(to_utc_timestamp(current_timestamp(), current_timezone()), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")",
         "WARC-Payload-Digest": "concat('sha1:', digest)",
+        "WARC-Profile": f"if(whole OR place > 0, NULL, '{SAME_PAYLOAD}')",
         "WARC-Refers-To": f"if(whole, NULL, {record_id('first')})",
         "WARC-Segment-Number": f"if(total > {segment_bytes}, place + 1, NULL)",
         "WARC-Segment-Origin-ID": f"if(place > 0, {record_id('id')}, NULL)",

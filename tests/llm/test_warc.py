@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import hashlib
+import re
 
 from salesgrid.llm.warc import archived_pages, read_archives, write_archives
 
@@ -34,6 +36,19 @@ def test_round_trip(spark, tmp_path):
             assert r.type == "revisit" and of(r.refers_to) == largest[payload] != of(r.record_id)
 
 
+def test_revisits_state_their_profile_and_records_their_date(spark, tmp_path):
+    before = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    pages = spark.createDataFrame([(1, "http://a", "same"), (2, "http://b", "same"), (3, "http://c", "x" * 500)],
+                                  "page_id long, url string, html string")
+    write_archives(pages, str(tmp_path / "archives"), segment_bytes=300)
+    text = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "archives").glob("*.gz")).decode()
+    heads = [h for h in text.split("\r\n\r\n") if h.startswith("WARC/1.1")]
+    assert len(heads) == 5
+    assert all(("WARC-Type: revisit" in h) == ("identical-payload-digest" in h) for h in heads)
+    dates = [dt.datetime.fromisoformat(re.search("WARC-Date: (.*Z)", h)[1]) for h in heads]
+    assert all(before <= d <= dt.datetime.now(dt.timezone.utc) for d in dates)
+
+
 def test_missing_and_broken_parts(spark, tmp_path):
     record = lambda fields, block: (b"WARC/1.1\r\n" + b"".join(b"%s: %s\r\n" % f for f in fields.items())
                                     + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n")
