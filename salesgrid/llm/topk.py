@@ -161,7 +161,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                            *(F.col(c).alias(f"v_{c}") for c in shards.columns))
     groups = groups.select(F.expr(f"explode(sequence(0L, {tiles - 1}L)) AS tile"),
                            *(F.col(c).alias(f"q_{c}") for c in groups.columns))
-    found = (groups.repartition(tiles, "tile").join(shards, "tile").drop("tile")
+    # Both sides are shuffled: a copy of either for all tasks would have to fit into memory whole.
+    found = (groups.repartition(tiles, "tile").join(shards.hint("merge"), "tile").drop("tile")
              .mapInArrow(_searcher(k), "query_id long, id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -47,3 +47,9 @@ def test_embeddings(spark, small_dir):
     vectors = [(r.vec_id, [int(np.floor(64 * float(x))) for x in r.embedding]) for r in rows]
     got = {tuple(r) for r in nearest_embeddings(spark, small_dir).collect()}
     assert got == plain(vectors, [v for v in vectors if v[0] % 20 == 0], 20)
+
+
+def test_neither_side_is_sent_to_every_task_whole(spark):
+    df = spark.range(200).selectExpr("id", "array(id % 7, id % 5) AS vector")
+    plan = top_k(df, df.where("id % 20 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
