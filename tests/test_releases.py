@@ -28,12 +28,11 @@ def test_countries_come_back_as_they_were(spark, tmp_out):
     report = report_of(spark, rows)
     written = p.write_report_by_country(report, tmp_out, files_per_folder=2)
     assert written == (len(rows), sum(x[7] for x in rows), sum(x[8] for x in rows))
-    files = [f for _, _, names in os.walk(tmp_out) for f in names if f.startswith("part-")]
-    assert files and all(f.endswith(".json.gz") for f in files)
     back = p.read_report_by_country(spark, tmp_out)
     assert back.columns == report.columns and back.exceptAll(report).count() == 0 and back.count() == len(rows)
-    files = [f for _, _, names in os.walk(tmp_out) for f in names if f.endswith(".json")]
-    assert len(files) <= 2 * 2 * len(COUNTRIES)
+    files = [f for _, _, names in os.walk(tmp_out) for f in names if f.startswith("part-")]
+    assert all(f.endswith(".json.gz") for f in files)
+    assert 0 < len(files) <= 2 * 2 * len(COUNTRIES)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
