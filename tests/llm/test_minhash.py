@@ -7,6 +7,7 @@ import pytest
 
 from salesgrid.llm import minhash
 from salesgrid.llm.minhash import min_hashes, most_bits_apart, near_duplicates, odd_sketches
+from salesgrid.session import settings
 from tests.conftest import spark
 
 SCHEMA = "doc_id long, text string, component string"
@@ -69,3 +70,19 @@ def test_empty_table_and_percent(spark):
     assert near_duplicates(docs).count() == 0
     with pytest.raises(ValueError):
         near_duplicates(docs, percent=50)
+
+
+def test_only_texts_that_may_be_alike_are_shuffled(spark, tmp_out, monkeypatch):
+    plans, keep = {}, minhash.keep
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return keep(df, name)
+
+    monkeypatch.setattr(minhash, "keep", noted)
+    rows = [(i, f"text number {i // 2} of a few more words", None) for i in range(20)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(tmp_out + "/docs")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        got = near_duplicates(spark.read.parquet(tmp_out + "/docs")).select("doc_id", "component").collect()
+    assert sorted(map(tuple, got)) == [(i, i - i % 2) for i in range(20)]
+    assert "might_contain" in plans["found-texts"] and "sketch" not in plans["texts-of-shared-bands"].split("Relation")[0]
