@@ -63,10 +63,9 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str,
                                  min_share: float = 0.001) -> DataFrame:
     """Products holding at least ``min_share`` of a year's resolved lines.
 
-    Counts are exact: lines are counted per (store, product, year) with
-    map-side partial aggregation, joined to the store table and summed, so
-    every task holds at most one counter per key it sees (spilling if
-    needed) and only counters move through the shuffle. The year totals
+    Counts are exact: resolved lines are counted per product and year with
+    map-side partial aggregation, so every task holds at most one counter per
+    key it sees (spilling if needed) and only counters move through the shuffle. The year totals
     come from the same counts.
     """
     inp = load_inputs(spark, data_dir)
