@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.functions.measures import to_double
 from salesgrid.operators.star import (SERIES_WEEK, STORE_ATTRS, clean_product, clean_store,
-                                      enrich, resolved_sums, with_calendar)
+                                      dealt_finely, enrich, resolved_sums, with_calendar)
 from salesgrid.plans.common import load_inputs
 from salesgrid.plans.sql_blocks import ENRICHED_CTE, LINES_CTE, weeks_cte, with_ctes
 
@@ -81,17 +81,16 @@ def approx_heavy_hitter_products(spark: SparkSession, data_dir: str,
 def approx_distinct_stores_per_product_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stores that sold each product in each year, with the exact line count.
 
-    The store count is exact at the cost of a sketch: lines are first
-    reduced to one row per (product, year, store) with their count, and the
-    stores of a product-year are then counted over those rows.
+    The store count is exact: lines are first reduced to one row per (product,
+    year, store) with their count, and these rows are counted per product and year.
+    They are nearly as many as the lines, which are therefore dealt finely by them.
     """
     inp = load_inputs(spark, data_dir)
-    per_store = (with_calendar(inp.lines, inp.weeks, ["year"])
-                 .groupBy("product_id", "year", "store_id").agg(F.count(F.lit(1)).alias("lines"))
-                 .join(clean_product(inp.product).select("product_id"), "product_id"))
-    joined = per_store.join(clean_store(inp.store).select("store_id"), "store_id")
-    out = joined.groupBy("product_id", "year").agg(
-        F.sum("lines").alias("lines"), F.count_distinct("store_id").alias("stores"))
+    rows = (with_calendar(inp.lines, inp.weeks, ["year"]).join(clean_product(inp.product), "product_id")
+            .join(clean_store(inp.store), "store_id").select("product_id", "year", "store_id"))
+    per_store = (dealt_finely(rows, "product_id", "year", "store_id")
+                 .groupBy("product_id", "year", "store_id").agg(F.count(F.lit(1)).alias("lines")))
+    out = per_store.groupBy("product_id", "year").agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("stores"))
     return out.select("product_id", "year", F.col("lines").cast("bigint").alias("lines"),
                       F.col("stores").cast("double").alias("stores"))
 
