@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.functions.measures import is_valid_count, is_valid_number, number_value, units_value, without_thousands
 from salesgrid.functions.text import strip_spaces
-from salesgrid.operators.star import known_keys
+from salesgrid.operators.star import dealt_finely, known_keys
 from salesgrid.sources.exports import parse_export_lines
 from salesgrid.sources.tables import Star, load_star, read_export_lines
 
@@ -32,7 +32,7 @@ def each_sale_once(sales: DataFrame, records: DataFrame) -> DataFrame:
     both = lines.select("sale_id", "received_at", "file_name", "line_no", *_TAKEN).unionByName(
         records.withColumn("source", F.lit("export")).select("sale_id", "received_at", "file_name", "line_no", *_TAKEN))
     order = F.struct((F.col("source") == "export").alias("later"), "received_at", "file_name", "line_no")
-    return (both.where("sale_id IS NOT NULL").groupBy("sale_id")
+    return (dealt_finely(both.where("sale_id IS NOT NULL"), "sale_id").groupBy("sale_id")
             .agg(F.min_by(F.struct(*_TAKEN), order).alias("sale")).select("sale_id", "sale.*"))
 
 

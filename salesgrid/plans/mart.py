@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesgrid.functions.measures import MONEY, to_double
 from salesgrid.functions.text import canonical_text
-from salesgrid.operators.star import PRODUCT_ATTRS, SERIES_WEEK, STORE_ATTRS
+from salesgrid.operators.star import PRODUCT_ATTRS, SERIES_WEEK, STORE_ATTRS, dealt_finely
 from salesgrid.operators.weeks import label_weeks
 from salesgrid.plans.facts import each_sale_once, typed_facts
 from salesgrid.session import scratch_path
@@ -75,18 +75,17 @@ def build_mart(spark: SparkSession, data_dir: str, path: str) -> None:
 def mart_report(spark: SparkSession, path: str) -> DataFrame:
     """Lines, units and net sales per series and week, from the tables of a mart.
 
-    Facts are summed per product, store and week before they meet the dimensions.
+    Facts lie in no order of time, so a task that reads them meets nearly as many series and weeks as facts;
+    they are dealt finely by these.
     """
     read = lambda name: spark.read.parquet(f"{path}/{name}")
     days = F.broadcast(read("calendar").select(F.col("date_key").alias("date_id"), "year", "week"))
-    measures = ["lines", "sales_units", "net"]
-    total = lambda df, *keys: df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
     facts = read("sales").where("status = 'known'").select(
         "store_id", "product_id", "date_id", F.lit(1).alias("lines"), F.coalesce("sales_units", F.lit(0)).alias("sales_units"),
         F.coalesce(F.col("net_sales").cast(MONEY), F.lit(0).cast(MONEY)).alias("net"))
-    sums = total(facts.join(days, "date_id"), "store_id", "product_id", "year", "week")
-    sums = total(sums.join(read("product"), "product_id"), "store_id", *PRODUCT_ATTRS, "year", "week")
-    return total(sums.join(read("store"), "store_id"), *SERIES_WEEK).select(
+    rows = facts.join(days, "date_id").join(read("product"), "product_id").join(read("store"), "store_id")
+    rows = dealt_finely(rows.select(*SERIES_WEEK, "lines", "sales_units", "net"), *SERIES_WEEK)
+    return rows.groupBy(*SERIES_WEEK).agg(*[F.sum(m).alias(m) for m in ("lines", "sales_units", "net")]).select(
         *SERIES_WEEK, "lines", F.col("sales_units").cast("bigint").alias("sales_units"), to_double("net").alias("net_sales"))
 
 

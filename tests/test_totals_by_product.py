@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from salesgrid.plans import analytics, approx, stores
+from salesgrid.plans import analytics, approx, facts, report, stores
 from salesgrid.plans.common import load_inputs
 
 
@@ -33,3 +33,8 @@ def test_sums_by_product_and_store_are_dealt_finely(spark, small_dir):
 def test_lines_are_summed_by_the_groups_asked_for_before_a_shuffle(spark, small_dir, query, shuffles):
     """One shuffle for the sums, and one for what follows them; shares read the sums twice."""
     assert hash_exchanges(query(spark, small_dir)) <= shuffles
+
+
+def test_sales_are_dealt_finely_to_find_copies(spark, small_dir):
+    assert dealt_finely(report.first_copies(load_inputs(spark, small_dir).lines))
+    assert dealt_finely(facts.conformed_sales_facts(spark, small_dir))
