@@ -1,6 +1,6 @@
 """The weekly report in complete, numbered releases.
 
-Each release has a folder of its own and is entered in a log once it is
+Each release has a folder of its own, with Parquet files by country and year, and is entered in a log once it is
 complete. The current release is the one named by the log's last entry, so readers
 go from one to the next in a single step and never see a half-written one. A run
 that stops while writing leaves no entry; the next run takes the same number and
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from salesgrid.functions.measures import MONEY
+from salesgrid.operators.grid import finish_report
+from salesgrid.operators.star import SERIES_WEEK, resolved_sums
 from salesgrid.plans.common import load_inputs
 from salesgrid.plans.publish import read_report_by_country, write_report_by_country
-from salesgrid.plans.report import dense_report
+from salesgrid.plans.report import report_cells
 from salesgrid.session import scratch_path
 
 LOG = "entry int, release int, as_of timestamp, row_count bigint, sales_units bigint, net_sales double"
@@ -48,7 +50,7 @@ def publish_release(spark: SparkSession, report: DataFrame, path: str, as_of: dt
     if same:
         return same
     entry, release = (1 + (n or 0) for n in log.agg(F.max("entry"), F.max("release")).first())
-    written = write_report_by_country(report, f"{path}/release={release}")
+    written = write_report_by_country(report, f"{path}/release={release}", compression="zstd", file_format="parquet")
     _enter(spark, path, entry, release, as_of, *written)
     return release
 
@@ -73,14 +75,31 @@ def read_release(spark: SparkSession, path: str, release: int | None = None) ->
     release = release or current_release(spark, path)
     if release is None or release_log(spark, path).where(F.col("release") == release).isEmpty():
         raise ValueError(f"{path} has no complete release" + (f" {release}" if release else ""))
-    return read_report_by_country(spark, f"{path}/release={release}")
+    folder = f"{path}/release={release}"
+    records = read_report_by_country(spark, folder)  # releases were JSON at first, and stay readable
+    rows = spark.read.schema(records.schema).option("pathGlobFilter", "*.parquet").parquet(folder)
+    return rows.select(records.columns).unionByName(records)
 
 
 def publish_releases(spark: SparkSession, data_dir: str, path: str, cutoffs: tuple[dt.datetime, ...] = CUTOFFS) -> None:
-    """Release the weekly report as of each cutoff: over the lines that had arrived by then."""
+    """Release the weekly report as of each cutoff: over the lines that had arrived by then.
+
+    Lines are read once for all releases. Their totals per series and week are kept
+    apart by the first release that counts them, and each release adds up its own and earlier ones.
+    """
+    log = release_log(spark, path)
+    new = [cutoff for cutoff in sorted(cutoffs) if log.where(F.col("as_of") == F.lit(cutoff)).isEmpty()]
+    if not new:
+        return
     inputs = load_inputs(spark, data_dir)
-    for cutoff in sorted(cutoffs):
-        report = dense_report(inputs, lines=inputs.lines.where(F.col("received_at") <= F.lit(cutoff)))
+    arrived = [F.when(F.col("received_at") <= F.lit(cutoff), F.lit(number)) for number, cutoff in enumerate(new)]
+    lines = inputs.lines.withColumn("counted_from", F.coalesce(*arrived)).where(F.col("counted_from").isNotNull())
+    kept = scratch_path(spark, "release-totals")
+    (resolved_sums(lines, inputs.weeks, inputs.product, inputs.store, [*SERIES_WEEK, "counted_from"])
+     .write.parquet(kept))
+    totals = spark.read.parquet(kept)
+    for number, cutoff in enumerate(new):
+        report = finish_report(report_cells(inputs, totals.where(F.col("counted_from") <= number)))
         publish_release(spark, report, path, cutoff)
 
 

@@ -73,6 +73,24 @@ def test_releases_hold_what_had_arrived(spark, small_dir):
         assert_same(rows, small_dir, f"SELECT country, count(*), sum(sales_units), sum(net_sales) FROM ({sql}) GROUP BY 1")
 
 
+def test_releases_share_one_pass_over_the_lines(spark, small_dir, tmp_out, monkeypatch):
+    reports = []
+    monkeypatch.setattr(r, "publish_release", lambda spark, report, path, as_of: reports.append(report))
+    r.publish_releases(spark, small_dir, tmp_out)
+    assert len(reports) == 2
+    assert not [file for report in reports for file in report.inputFiles() if "pos_sales" in file]
+
+
+def test_releases_written_as_json_stay_readable(spark, tmp_out):
+    report = report_of(spark, [("A", "M", "x", country, "Store", 2025, 1, 5, 2.5) for country in COUNTRIES])
+    written = p.write_report_by_country(report, f"{tmp_out}/release=1")
+    r._enter(spark, tmp_out, 1, 1, r.CUTOFFS[0], *written)
+    assert r.publish_release(spark, report, tmp_out, r.CUTOFFS[1]) == 2
+    for release in (1, 2):
+        back = r.read_release(spark, tmp_out, release)
+        assert back.columns == report.columns and back.count() == len(COUNTRIES) and back.exceptAll(report).count() == 0
+
+
 def test_countries_that_share_a_folder_both_stay(spark, small_dir, tmp_path):
     """``A-B`` in ``C`` and ``A`` in ``B-C`` have the same key."""
     tables = {
