@@ -53,16 +53,21 @@ def running_total(df: DataFrame, group: str, order_by: list[Column], value: str)
             .drop("_range", "_rows_before", "_sum_before"))
 
 
-def global_position(df: DataFrame, order_by: list[Column], name: str = "position") -> DataFrame:
+def global_position(df: DataFrame, order_by: list[Column], name: str = "position",
+                    dealt: bool = False) -> DataFrame:
     """``df`` with ``name`` numbering rows from 1 in ``order_by`` order.
 
     The order should be total (ties broken by a key), or tied rows get an
     arbitrary order among themselves. The sorted rows are checkpointed to the
     session's shared folder, so the numbering is computed once and stays
     fixed if an executor is lost afterwards.
+
+    ``dealt`` says that the partitions of ``df`` already hold ascending ranges of the
+    leading columns of the order, so that each only needs sorting in itself.
     """
     shared_dir(df.sparkSession)
-    ids = df.orderBy(*order_by).withColumn("_row_id", F.monotonically_increasing_id())
+    in_order = df.sortWithinPartitions(*order_by) if dealt else df.orderBy(*order_by)
+    ids = in_order.withColumn("_row_id", F.monotonically_increasing_id())
     ids = ids.checkpoint(eager=True)
     part = F.shiftright("_row_id", _LOCAL_BITS)
     local = F.col("_row_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
